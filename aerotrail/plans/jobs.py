@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerotrail.plans import activity
+from aerotrail.plans import activity, companions, itineraries
 from aerotrail.sources.tables import read_flight_log, read_passengers
 
 
@@ -91,3 +91,85 @@ def passenger_activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def days_between_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.days_between_flights(_log(spark, tables_dir))
+
+
+# --- co-travel --------------------------------------------------------------
+
+def co_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return companions.co_passengers(_log(spark, tables_dir))
+
+
+def co_passengers_any_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return companions.co_passengers_any_date(_log(spark, tables_dir))
+
+
+def flights_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return companions.flights_together(_log(spark, tables_dir), more_than=3)
+
+
+def flown_together_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return companions.flown_together_in_range(
+        _log(spark, tables_dir), more_than=3, start="2022-01-01", end="2022-12-31"
+    )
+
+
+def shared_flights_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return companions.shared_flights_distinct(_log(spark, tables_dir), min_shared=2)
+
+
+def top_companions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return companions.top_companions(_log(spark, tables_dir), k=3)
+
+
+def companion_jaccard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return companions.companion_jaccard(_log(spark, tables_dir), min_shared=2)
+
+
+def flights_together_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return companions.flights_together_per_year(_log(spark, tables_dir), more_than=3)
+
+
+def pair_count_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return companions.pair_count_histogram(_log(spark, tables_dir))
+
+
+def flight_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return companions.flight_sizes(_log(spark, tables_dir))
+
+
+def reused_flight_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return companions.reused_flight_ids(_log(spark, tables_dir))
+
+
+def travel_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return companions.travel_groups(_log(spark, tables_dir), more_than=3)
+
+
+def approx_distinct_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return companions.approx_distinct_pairs(_log(spark, tables_dir))
+
+
+# --- itineraries ------------------------------------------------------------
+
+def country_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return itineraries.country_visits(_log(spark, tables_dir))
+
+
+def country_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return itineraries.country_runs(_log(spark, tables_dir))
+
+
+def longest_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return itineraries.longest_run(_log(spark, tables_dir))
+
+
+def longest_run_overall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return itineraries.longest_run_overall(_log(spark, tables_dir))
+
+
+def run_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return itineraries.run_length_histogram(_log(spark, tables_dir))
+
+
+def longest_run_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return itineraries.longest_run_normalized(_log(spark, tables_dir))
