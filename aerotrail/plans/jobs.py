@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerotrail.plans import activity, companions, itineraries
-from aerotrail.sources.tables import read_flight_log, read_passengers
+from aerotrail import schemas
+from aerotrail.plans import activity, approx, companions, itineraries, passengers, quality, routes
+from aerotrail.session import work_area
+from aerotrail.sources.tables import read_flight_log, read_passenger_updates, read_passengers
 
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -173,3 +175,138 @@ def run_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def longest_run_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
     return itineraries.longest_run_normalized(_log(spark, tables_dir))
+
+
+# --- routes and countries ---------------------------------------------------
+
+def route_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return routes.route_counts(_log(spark, tables_dir))
+
+
+def top_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return routes.top_routes(_log(spark, tables_dir), k=10)
+
+
+def country_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return routes.country_traffic(_log(spark, tables_dir))
+
+
+def route_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return routes.route_cube(_log(spark, tables_dir))
+
+
+def country_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return routes.country_spellings(_log(spark, tables_dir))
+
+
+def distinct_countries_per_passenger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return routes.distinct_countries_per_passenger(_log(spark, tables_dir))
+
+
+def first_visit_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return routes.first_visit_per_country(_log(spark, tables_dir))
+
+
+def uk_entries_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return routes.uk_entries_per_month(_log(spark, tables_dir))
+
+
+def connecting_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return routes.connecting_legs(_log(spark, tables_dir))
+
+
+def round_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return routes.round_trips(_log(spark, tables_dir))
+
+
+# --- data quality -----------------------------------------------------------
+
+def log_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return schemas.log_schema_check(spark, _log(spark, tables_dir))
+
+
+def date_format_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.date_format_profile(_log(spark, tables_dir))
+
+
+def dedup_flight_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.dedup_flight_log(_log(spark, tables_dir))
+
+
+def duplicate_log_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_log_records(_log(spark, tables_dir))
+
+
+def late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.late_records(_log(spark, tables_dir), max_days=7)
+
+
+def log_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.log_column_profile(_log(spark, tables_dir))
+
+
+def daily_log_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.daily_log_arrivals(_log(spark, tables_dir), max_days=7)
+
+
+def quarantine_log_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the clean and quarantine tables, then reads both back as one result."""
+    base = work_area(spark, "quarantine")
+    quality.write_quarantine(_log(spark, tables_dir), f"{base}/clean", f"{base}/quarantine")
+    clean = spark.read.parquet(f"{base}/clean").selectExpr("seq", "copies", "CAST(NULL AS STRING) AS reason")
+    held = spark.read.parquet(f"{base}/quarantine").select("seq", "copies", "reason")
+    return clean.unionByName(held)
+
+
+def log_to_dated_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the year/month-partitioned table, then reads it back."""
+    path = work_area(spark, "dated_log")
+    quality.write_dated_table(_log(spark, tables_dir), path)
+    return spark.read.parquet(path).select(
+        "seq", "passengerId", "flightId", "from", "to", "day", "received_at", "year", "month"
+    )
+
+
+def passengers_without_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.passengers_without_names(_log(spark, tables_dir), read_passengers(spark, tables_dir))
+
+
+def passengers_without_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.passengers_without_flights(_log(spark, tables_dir), read_passengers(spark, tables_dir))
+
+
+def duplicate_passenger_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_passenger_ids(read_passengers(spark, tables_dir))
+
+
+# --- passenger table --------------------------------------------------------
+
+def passenger_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return passengers.passenger_change_history(read_passenger_updates(spark, tables_dir))
+
+
+def passenger_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the merged passenger table, then reads it back."""
+    path = work_area(spark, "passengers_merged")
+    passengers.write_passenger_merge(
+        read_passengers(spark, tables_dir), read_passenger_updates(spark, tables_dir), path
+    )
+    return spark.read.parquet(path)
+
+
+# --- estimates --------------------------------------------------------------
+
+def approx_passengers_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_passengers_per_month(_log(spark, tables_dir))
+
+
+def approx_daily_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_daily_passengers(_log(spark, tables_dir))
+
+
+def approx_top_flyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_top_flyers(_log(spark, tables_dir), k=100)
+
+
+def approx_flight_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_flight_count_quantiles(_log(spark, tables_dir))
