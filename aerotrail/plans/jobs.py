@@ -14,7 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from aerotrail import schemas
 from aerotrail.plans import activity, approx, companions, itineraries, passengers, quality, routes
 from aerotrail.session import work_area
-from aerotrail.sources.tables import read_flight_log, read_passenger_updates, read_passengers
+from aerotrail.sources import exports
+from aerotrail.sources.tables import (
+    read_export_lines,
+    read_flight_log,
+    read_passenger_updates,
+    read_passengers,
+)
 
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -310,3 +316,17 @@ def approx_top_flyers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_flight_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_flight_count_quantiles(_log(spark, tables_dir))
+
+
+# --- CSV exports ------------------------------------------------------------
+
+def csv_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exports.csv_header_check(read_export_lines(spark, tables_dir))
+
+
+def ingest_flight_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exports.ingest_flight_csv(read_export_lines(spark, tables_dir))
+
+
+def ingest_passenger_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exports.ingest_passenger_csv(read_export_lines(spark, tables_dir))
