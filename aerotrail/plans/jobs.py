@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerotrail import schemas
-from aerotrail.plans import activity, approx, companions, itineraries, passengers, quality, routes
+from aerotrail.plans import activity, approx, companions, itineraries, passengers, quality, reports, routes
 from aerotrail.session import work_area
 from aerotrail.sources import exports
 from aerotrail.sources.tables import (
@@ -330,3 +330,20 @@ def ingest_flight_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_passenger_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exports.ingest_passenger_csv(read_export_lines(spark, tables_dir))
+
+
+# --- the report job ---------------------------------------------------------
+
+def report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the five reports on the folder's tables into a fresh output folder."""
+    from aerotrail.sources.tables import FLIGHT_LOG, PASSENGERS, table_path
+
+    return reports.run_reports(
+        spark,
+        table_path(tables_dir, FLIGHT_LOG),
+        table_path(tables_dir, PASSENGERS),
+        work_area(spark, "reports"),
+        more_than=3,
+        start="2022-01-01",
+        end="2022-12-31",
+    )
