@@ -17,7 +17,9 @@ task into the whole job.
    buckets by a hash of the member, the right side is repeated once per
    bucket, and the join key gains the bucket number. Every unordered pair
    still meets exactly once -- at the bucket of its left member -- but the
-   group's pairs are produced by ``fan`` tasks instead of one.
+   group's pairs are produced by ``fan`` tasks instead of one;
+4. shares one scan: both join sides and the hot-group pass read the same
+   member aggregate, whose shuffle Spark reuses.
 
 Groups that are not hot join on their key alone, with no repetition. Adaptive
 query execution's skew-join split stays on as a second line of defence for
@@ -46,11 +48,14 @@ def hot_groups(
     """Groups with more than ``hot_rows`` rows and the number of buckets for each.
 
     At most ``max_hot_keys`` rows, the largest groups first, so the result is
-    safe to broadcast whatever the input size.
+    safe to broadcast whatever the input size. The aggregate reads every
+    column of ``items`` so that, when ``items`` is itself an aggregate, this
+    pass and the pairing share its shuffle instead of computing it twice.
     """
+    touch = [F.max(F.col(c)).alias(f"_touch_{i}") for i, c in enumerate(items.columns) if c not in keys]
     return (
         items.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_rows"))
+        .agg(F.count(F.lit(1)).alias("_rows"), *touch)
         .where(F.col("_rows") > F.lit(hot_rows))
         .orderBy(F.col("_rows").desc())
         .limit(max_hot_keys)
@@ -75,6 +80,10 @@ def pair_members(
     ``items`` has one row per group and member, with non-null keys and member.
     The result has the group ``keys``, ``member_1`` < ``member_2``, and each
     ``carry`` column twice, suffixed ``_1`` and ``_2``.
+
+    Both sides read the same member aggregate; its shuffle is shared, so
+    the log is scanned and aggregated once. The join itself is a plain
+    equi-join on (keys, bucket) and keeps adaptive execution's skew split.
     """
     keys = list(keys)
     hot = hot_groups(items, keys, hot_rows, max_fan, max_hot_keys)

@@ -29,6 +29,17 @@ from aerotrail.plans.common import day_between
 FLIGHT = ["flightId", "date"]
 
 
+def by_pair(pairs: DataFrame, first: str = "passenger_1", second: str = "passenger_2") -> DataFrame:
+    """Pairs hash-partitioned by the pair before they are counted.
+
+    One flight's pairs seldom meet the same pair again in the same task, so a
+    map-side partial aggregate would cost a hash table without shrinking the
+    shuffle; partitioning by the pair first lets the count run once, after
+    the shuffle.
+    """
+    return pairs.repartition(first, second)
+
+
 def _known(flights: DataFrame) -> DataFrame:
     return flights.where(
         F.col("passengerId").isNotNull() & F.col("flightId").isNotNull() & F.col("date").isNotNull()
@@ -57,7 +68,7 @@ def co_passengers(flights: DataFrame, **skew) -> DataFrame:
 def pair_totals(flights: DataFrame, **skew) -> DataFrame:
     """Joined row pairs per passenger pair over all flights (no threshold)."""
     return (
-        co_passengers(flights, **skew)
+        by_pair(co_passengers(flights, **skew))
         .groupBy("passenger_1", "passenger_2")
         .agg(F.sum("joined").alias("together"))
     )
@@ -130,7 +141,8 @@ def flown_together_in_range(
         _flight_number_members(rows), ["flightId"], carry=["rows", "first_day", "last_day"], **skew
     )
     return (
-        pairs.groupBy(F.col("member_1").alias("Passenger_1_ID"), F.col("member_2").alias("Passenger_2_ID"))
+        by_pair(pairs, "member_1", "member_2")
+        .groupBy(F.col("member_1").alias("Passenger_1_ID"), F.col("member_2").alias("Passenger_2_ID"))
         .agg(
             F.sum(F.col("rows_1") * F.col("rows_2")).alias("Number_of_Flights_Together"),
             F.min("first_day_1").alias("first"),
@@ -160,7 +172,7 @@ def passenger_flights(flights: DataFrame) -> DataFrame:
 
 def shared_flight_pairs(flights: DataFrame, **skew) -> DataFrame:
     """Per passenger pair: distinct shared flights and first and last shared day."""
-    pairs = pair_members(passenger_flights(flights), ["flightId", "day"], **skew)
+    pairs = by_pair(pair_members(passenger_flights(flights), ["flightId", "day"], **skew), "member_1", "member_2")
     return pairs.groupBy(
         F.col("member_1").alias("passenger_1"), F.col("member_2").alias("passenger_2")
     ).agg(
@@ -231,7 +243,8 @@ def flights_together_per_year(flights: DataFrame, more_than: int = 3, **skew) ->
     )
     pairs = pair_members(members, FLIGHT, carry=["rows", "year"], **skew)
     return (
-        pairs.groupBy(
+        by_pair(pairs, "member_1", "member_2")
+        .groupBy(
             F.col("year_1").alias("year"),
             F.col("member_1").alias("passenger_1"),
             F.col("member_2").alias("passenger_2"),
