@@ -1,0 +1,92 @@
+"""Heaviest keys of a column in bounded memory per task.
+
+Each task keeps a Misra-Gries summary of at most ``capacity`` counters: it
+adds a batch's counts, and when more than ``capacity`` keys are held it
+subtracts the (capacity+1)-th largest count from all and drops those that
+reach zero. A summary under-counts a key by at most n/(capacity+1), where n
+is the task's row count, and summaries add up across tasks with the errors
+adding up too (mergeable summaries, Agarwal et al. 2012).
+
+From the merged estimates the candidates are every key whose estimate is at
+least the k-th largest estimate minus the total error bound. Estimates never
+exceed true counts, so the k-th largest estimate is at most the true k-th
+count c, and every key with a true count of at least c keeps an estimate of at
+least c minus the bound: all true top-k keys are candidates. A second pass
+counts the candidates exactly, so the result is the exact top k.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from aerotrail.session import checkpoint_root
+
+# The per-task summary below is shipped to executors by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+SUMMARY_SCHEMA = T.StructType(
+    [
+        T.StructField("key", T.LongType()),
+        T.StructField("estimate", T.LongType()),
+        T.StructField("rows", T.LongType()),
+    ]
+)
+
+
+def _misra_gries(column: str, capacity: int):
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = pd.Series(dtype="int64")
+        rows = 0
+        for batch in batches:
+            keys = batch[column].to_numpy(dtype=np.int64)
+            rows += len(keys)
+            counts = counts.add(pd.Series(keys).value_counts(), fill_value=0).astype("int64")
+            if len(counts) > capacity:
+                cut = counts.nlargest(capacity + 1).iloc[-1]
+                counts = counts[counts > cut] - cut
+        out = pd.DataFrame({"key": counts.index.to_numpy(np.int64), "estimate": counts.to_numpy(np.int64),
+                            "rows": np.zeros(len(counts), dtype=np.int64)})
+        yield pd.concat([out, pd.DataFrame({"key": [None], "estimate": [0], "rows": [rows]})], ignore_index=True)
+
+    return summarise
+
+
+def top_keys(df: DataFrame, column: str, k: int, capacity: int = 10_000) -> DataFrame:
+    """The ``k`` most frequent non-null values of a bigint ``column``: ``column`` and ``rows``.
+
+    Ties at the cut keep the smaller values. The merged summaries (at most
+    ``capacity`` rows per task) are checkpointed once and read by the three
+    small decisions that follow.
+    """
+    checkpoint_root(df.sparkSession)
+    values = df.select(column).where(F.col(column).isNotNull())
+    merged = (
+        values.mapInPandas(_misra_gries(column, capacity), SUMMARY_SCHEMA)
+        .groupBy("key")
+        .agg(F.sum("estimate").alias("estimate"), F.sum("rows").alias("rows"))
+        .checkpoint(eager=True)
+    )
+    total = merged.where(F.col("key").isNull()).select("rows").first()
+    error = (total["rows"] if total and total["rows"] else 0) / (capacity + 1)
+    known = merged.where(F.col("key").isNotNull())
+    kth = known.orderBy(F.col("estimate").desc()).limit(k).agg(
+        F.min("estimate").alias("m"), F.count(F.lit(1)).alias("n")
+    ).first()
+    exact_all = values.groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
+    if kth["n"] < k or kth["m"] - error <= 0:
+        # a key missing from every summary may still belong to the top k: count all keys
+        counted = exact_all
+    else:
+        candidates = known.where(F.col("estimate") >= F.lit(kth["m"] - error)).select(F.col("key").alias(column))
+        counted = values.join(candidates, column, "left_semi").groupBy(column).agg(
+            F.count(F.lit(1)).alias("rows")
+        )
+    return counted.orderBy(F.col("rows").desc(), F.col(column)).limit(k)

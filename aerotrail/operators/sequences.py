@@ -11,16 +11,21 @@ checkpointed so both passes see the same slices.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from aerotrail.session import checkpoint_root
 
+# The per-task functions below are shipped to executors by value, so the
+# workers need numpy and pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _frame(batches: Iterator[pd.DataFrame], columns: list[str]) -> pd.DataFrame:
     parts = [b for b in batches if len(b)]

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerotrail.operators.heavy_hitters import top_keys
 from aerotrail.plans.common import flown_rows
 
 
@@ -37,18 +38,17 @@ def _passenger_counts(flights: DataFrame) -> DataFrame:
     )
 
 
-def approx_top_flyers(flights: DataFrame, k: int = 100) -> DataFrame:
-    """The heaviest flyers with their counts.
+def approx_top_flyers(flights: DataFrame, k: int = 100, capacity: int = 10_000) -> DataFrame:
+    """The ``k`` heaviest flyers by rows with a non-null flightId, in bounded memory.
 
-    Counting is a hash aggregate whose map-side step keeps one counter per
-    passenger seen by a task and spills when memory runs out; the cut is a
-    bounded top-k. The counts are exact, which meets any stated error.
+    Each task keeps at most ``capacity`` counters (Misra-Gries); the merged
+    summaries give a candidate set that provably holds the true top k, and
+    only the candidates are counted exactly (see
+    :mod:`aerotrail.operators.heavy_hitters`).
     """
-    return (
-        _passenger_counts(flights)
-        .orderBy(F.col("flights").desc(), "passengerId")
-        .limit(k)
-        .select("passengerId", F.col("flights").cast("double").alias("flights_est"))
+    rows = flights.where(F.col("flightId").isNotNull())
+    return top_keys(rows, "passengerId", k, capacity).select(
+        "passengerId", F.col("rows").cast("double").alias("flights_est")
     )
 
 

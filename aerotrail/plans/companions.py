@@ -194,14 +194,14 @@ def top_companions(flights: DataFrame, k: int = 3, **skew) -> DataFrame:
     before the shuffle, so even a passenger with a huge number of companions
     sends only k rows per task to the final ranking.
     """
-    shared = shared_flight_pairs(flights, **skew).select("passenger_1", "passenger_2", "shared")
-    both = shared.select(
-        F.col("passenger_1").alias("passengerId"), F.col("passenger_2").alias("companionId"), "shared"
-    ).unionByName(
-        shared.select(
-            F.col("passenger_2").alias("passengerId"), F.col("passenger_1").alias("companionId"), "shared"
+    shared = shared_flight_pairs(flights, **skew)
+    sides = F.explode(
+        F.array(
+            F.struct(F.col("passenger_1").alias("passengerId"), F.col("passenger_2").alias("companionId")),
+            F.struct(F.col("passenger_2").alias("passengerId"), F.col("passenger_1").alias("companionId")),
         )
-    )
+    ).alias("s")
+    both = shared.select(sides, "shared").select("s.passengerId", "s.companionId", "shared")
     order = Window.partitionBy("passengerId").orderBy(F.col("shared").desc(), F.col("companionId"))
     return (
         both.withColumn("rank", F.row_number().over(order))
