@@ -233,6 +233,21 @@ def frequent_flyer_ranks(flights: DataFrame) -> DataFrame:
     return counts.join(ranks, "flights").select("passengerId", "flights", "rank")
 
 
+def _top_per_period(flights: DataFrame, period: list, k: int) -> DataFrame:
+    """Per period, passengers whose place (one plus those with more flights) is at most k."""
+    day = flight_day("date")
+    columns = {"year": F.year(day), "month": F.month(day)}
+    counts = (
+        flights.where(F.col("passengerId").isNotNull() & F.col("flightId").isNotNull())
+        .select("passengerId", *[columns[p].alias(p) for p in period])
+        .where(F.col("year").isNotNull())
+        .groupBy(*period, "passengerId")
+        .agg(F.count(F.lit(1)).alias("flights"))
+    )
+    places = _count_ranks(counts, period).where(F.col("place") <= k).select(*period, "flights", "place")
+    return counts.join(places, [*period, "flights"]).select(*period, "passengerId", "flights", "place")
+
+
 def frequent_flyers_per_year(flights: DataFrame, k: int = 10) -> DataFrame:
     """Each year's k most frequent flyers, all ties at the cut kept.
 
@@ -240,19 +255,12 @@ def frequent_flyers_per_year(flights: DataFrame, k: int = 10) -> DataFrame:
     year, computed on the small table of distinct counts per year instead of
     a window over all passengers of a year.
     """
-    counts = (
-        flights.where(F.col("passengerId").isNotNull() & F.col("flightId").isNotNull())
-        .select("passengerId", F.year(flight_day("date")).alias("year"))
-        .where(F.col("year").isNotNull())
-        .groupBy("year", "passengerId")
-        .agg(F.count(F.lit(1)).alias("flights"))
-    )
-    places = _count_ranks(counts, ["year"]).where(F.col("place") <= k).select(
-        "year", "flights", "place"
-    )
-    return counts.join(places, ["year", "flights"]).select(
-        "year", "passengerId", "flights", "place"
-    )
+    return _top_per_period(flights, ["year"], k)
+
+
+def top_flyers_per_month(flights: DataFrame, k: int = 10) -> DataFrame:
+    """Each calendar month's k most frequent flyers (dated rows), ties at the cut kept."""
+    return _top_per_period(flights, ["year", "month"], k)
 
 
 def flights_per_passenger_histogram(flights: DataFrame) -> DataFrame:

@@ -88,6 +88,34 @@ def flights_together(flights: DataFrame, more_than: int = 3, **skew) -> DataFram
     )
 
 
+def flights_together_named(
+    flights: DataFrame, passengers: DataFrame, more_than: int = 3, **skew
+) -> DataFrame:
+    """The flew-together pairs with both passengers' names.
+
+    Each side is matched with its name rows (null names when it has none), so
+    a passenger with several name rows gives one row per combination.
+    """
+    pairs = pair_totals(flights, **skew).where(F.col("together") > F.lit(more_than))
+    names = passengers.select("passengerId", "firstName", "lastName")
+    first = names.select(
+        F.col("passengerId").alias("passenger_1"),
+        F.col("firstName").alias("first_name_1"),
+        F.col("lastName").alias("last_name_1"),
+    )
+    second = names.select(
+        F.col("passengerId").alias("passenger_2"),
+        F.col("firstName").alias("first_name_2"),
+        F.col("lastName").alias("last_name_2"),
+    )
+    return (
+        pairs.join(first, "passenger_1", "left")
+        .join(second, "passenger_2", "left")
+        .select("passenger_1", "first_name_1", "last_name_1", "passenger_2", "first_name_2", "last_name_2",
+                "together")
+    )
+
+
 def _flight_number_members(rows: DataFrame) -> DataFrame:
     """One row per (flightId, passengerId) with row count and first and last day."""
     return rows.groupBy("flightId", "passengerId").agg(

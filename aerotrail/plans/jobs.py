@@ -85,6 +85,10 @@ def frequent_flyers_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.frequent_flyers_per_year(_log(spark, tables_dir), k=10)
 
 
+def top_flyers_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.top_flyers_per_month(_log(spark, tables_dir), k=10)
+
+
 def flights_per_passenger_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.flights_per_passenger_histogram(_log(spark, tables_dir))
 
@@ -115,6 +119,10 @@ def flights_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     return companions.flights_together(_log(spark, tables_dir), more_than=3)
 
 
+def flights_together_named(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return companions.flights_together_named(_log(spark, tables_dir), read_passengers(spark, tables_dir), more_than=3)
+
+
 def flown_together_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     return companions.flown_together_in_range(
         _log(spark, tables_dir), more_than=3, start="2022-01-01", end="2022-12-31"
@@ -193,6 +201,10 @@ def top_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return routes.top_routes(_log(spark, tables_dir), k=10)
 
 
+def route_month_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return routes.route_month_counts(_log(spark, tables_dir))
+
+
 def country_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return routes.country_traffic(_log(spark, tables_dir))
 

@@ -45,6 +45,18 @@ def top_routes(flights: DataFrame, k: int = 10) -> DataFrame:
     return per_route.orderBy(F.col("flights").desc(), "from", "to").limit(k)
 
 
+def route_month_counts(flights: DataFrame) -> DataFrame:
+    """Distinct flights per route (both texts non-null, as stored) and calendar month."""
+    dated = (
+        flights.where(F.col("from").isNotNull() & F.col("to").isNotNull() & F.col("flightId").isNotNull())
+        .withColumn("day", flight_day("date"))
+        .where(F.col("day").isNotNull())
+    )
+    return dated.groupBy("from", "to", F.year("day").alias("year"), F.month("day").alias("month")).agg(
+        F.countDistinct("flightId", "date").alias("flights")
+    )
+
+
 def country_traffic(flights: DataFrame) -> DataFrame:
     """Departures, arrivals and distinct passengers per country text."""
     visits = _endpoints(flights, "passengerId").where(F.col("country").isNotNull())
