@@ -13,40 +13,48 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# yyyy-MM-dd with month 01-12 and day 01-31 (ASCII digits only).
-ISO_DATE_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01])$"
-
-
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def _iso_shaped(text: Column) -> Column:
-    # Java's `$` also matches before a final line break, so pin the length too.
-    return (F.length(text) == 10) & text.rlike(ISO_DATE_PATTERN)
+    """Exactly four digits, a dash, two digits, a dash, two digits.
+
+    Length and dash positions are checked directly and the digits by deleting
+    them (``translate``) and finding only the two dashes left: no regular
+    expression runs per row.
+    """
+    return (
+        (F.length(text) == 10)
+        & (F.substring(text, 5, 1) == F.lit("-"))
+        & (F.substring(text, 8, 1) == F.lit("-"))
+        & (F.translate(text, "0123456789", "") == F.lit("--"))
+    )
 
 
 def flight_day(date: str | Column = "date") -> Column:
-    """Day of a date text under the flight-date rule, null when it has none."""
+    """Day of a date text under the flight-date rule, null when it has none.
+
+    For a text of the exact shape, Spark's date cast gives the day of every
+    real calendar date; a null cast then means an impossible date, which is
+    the month's last day when month and day are in range.
+    """
     text = _col(date)
-    first = F.make_date(
-        F.substring(text, 1, 4).cast("int"),
-        F.substring(text, 6, 2).cast("int"),
-        F.lit(1),
-    )
+    month = F.substring(text, 6, 2).cast("int")
     day_no = F.substring(text, 9, 2).cast("int")
-    clamped = F.least(F.date_add(first, day_no - 1), F.last_day(first))
-    return F.when(_iso_shaped(text), clamped)
+    month_end = F.last_day(F.make_date(F.substring(text, 1, 4).cast("int"), month, F.lit(1)))
+    clamped = F.when(month.between(1, 12) & day_no.between(1, 31), month_end)
+    return F.when(_iso_shaped(text), F.coalesce(text.try_cast("date"), clamped))
 
 
 def date_class(date: str | Column = "date") -> Column:
     """``valid``, ``past_month_end``, ``malformed`` or ``null`` for a date text."""
     text = _col(date)
-    day_no = F.substring(text, 9, 2).cast("int")
+    day = flight_day(text)
     return (
         F.when(text.isNull(), F.lit("null"))
-        .when(~_iso_shaped(text), F.lit("malformed"))
-        .when(F.dayofmonth(flight_day(text)) == day_no, F.lit("valid"))
+        .when(day.isNull(), F.lit("malformed"))
+        .when(F.dayofmonth(day) == F.substring(text, 9, 2).cast("int"), F.lit("valid"))
         .otherwise(F.lit("past_month_end"))
     )
 

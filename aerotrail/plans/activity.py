@@ -27,12 +27,17 @@ def distinct_flights(flights: DataFrame) -> DataFrame:
 
 
 def flights_per_month(flights: DataFrame) -> DataFrame:
-    """Distinct flights per month of the year, all years merged, by month."""
+    """Distinct flights per month of the year, all years merged, by month.
+
+    The result has at most twelve rows, so it is sorted in one partition
+    rather than through a sampled range shuffle.
+    """
     return (
         dated_flights(flights)
         .groupBy(F.month("day").alias("Month"))
         .agg(F.count(F.lit(1)).alias("Number_of_Flights"))
-        .orderBy("Month")
+        .coalesce(1)
+        .sortWithinPartitions("Month")
     )
 
 

@@ -44,14 +44,15 @@ def dated_flights(flights: DataFrame) -> DataFrame:
 
     Two texts naming one day are two flights. The distinct is a hash aggregate
     with a map-side partial step, so repeated rows of a busy flight collapse
-    before the shuffle.
+    before the shuffle, and the date rule then runs once per distinct flight
+    instead of once per row.
     """
     return (
         flights.select("flightId", "date")
-        .where(F.col("flightId").isNotNull())
+        .where(F.col("flightId").isNotNull() & F.col("date").isNotNull())
+        .distinct()
         .withColumn("day", flight_day("date"))
         .where(F.col("day").isNotNull())
-        .distinct()
     )
 
 
