@@ -55,8 +55,13 @@ def _flights_per_day(flights: DataFrame) -> DataFrame:
 
 
 def _calendar(per_period: DataFrame, column: str, step: str) -> DataFrame:
-    """Every period from the first to the last value of ``column``, numbered from 0."""
-    bounds = per_period.agg(F.min(column).alias("lo"), F.max(column).alias("hi"))
+    """Every period from the first to the last value of ``column``, numbered from 0.
+
+    The bounds aggregate also reads the other columns, so it shares the
+    per-period aggregate's shuffle with the joins instead of recomputing it.
+    """
+    touch = [F.max(c).alias(f"_touch_{i}") for i, c in enumerate(per_period.columns) if c != column]
+    bounds = per_period.agg(F.min(column).alias("lo"), F.max(column).alias("hi"), *touch)
     return bounds.select(
         F.posexplode(F.sequence("lo", "hi", F.expr(f"INTERVAL {step}"))).alias("period_no", column)
     )
