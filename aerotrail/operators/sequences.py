@@ -4,9 +4,10 @@
 row of a key. :func:`neighbour_in_key` gives each row the named columns of the
 previous (or next) row of its key in a stated order, with the same split as
 the itinerary scan: range partitioning by (key, order) so a heavy key spans
-several tasks, a vectorised shift inside each task, and at most one carried
-row per task for the row just across a task boundary. The sorted slices are
-checkpointed so both passes see the same slices.
+several tasks, a vectorised shift over each Arrow batch with the row across
+each batch edge carried along, and at most one carried row per task for the
+row just across a task boundary. The sorted slices are checkpointed so both
+passes see the same slices.
 """
 
 from __future__ import annotations
@@ -27,11 +28,10 @@ from aerotrail.session import checkpoint_root
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _frame(batches: Iterator[pd.DataFrame], columns: list[str]) -> pd.DataFrame:
-    parts = [b for b in batches if len(b)]
-    if not parts:
-        return pd.DataFrame(columns=columns)
-    return pd.concat(parts, ignore_index=True) if len(parts) > 1 else parts[0]
+def _nonempty(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        if len(batch):
+            yield batch.reset_index(drop=True)
 
 
 def neighbour_in_key(
@@ -53,20 +53,22 @@ def neighbour_in_key(
     sort_cols = [key, *order]
     keyed = df.repartitionByRange(slices, *sort_cols) if slices else df.repartitionByRange(*sort_cols)
     ordered = keyed.sortWithinPartitions(*sort_cols).checkpoint(eager=True)
-    columns = ordered.columns
     schema = ordered.schema
 
     edge_fields = [T.StructField("slice", T.IntegerType()), T.StructField("edge", T.StringType())]
     edge_schema = T.StructType(edge_fields + [schema[key]] + [schema[v] for v in values])
 
     def edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pdf = _frame(batches, columns)
-        if not len(pdf):
+        first = last = None
+        for batch in _nonempty(batches):
+            if first is None:
+                first = batch.iloc[[0]][[key, *values]]
+            last = batch.iloc[[len(batch) - 1]][[key, *values]]
+        if first is None:
             return
-        part = TaskContext.get().partitionId()
-        picked = pdf.iloc[[0, len(pdf) - 1]][[key, *values]].copy()
+        picked = pd.concat([first, last], ignore_index=True)
         picked.insert(0, "edge", ["first", "last"])
-        picked.insert(0, "slice", part)
+        picked.insert(0, "slice", TaskContext.get().partitionId())
         yield picked
 
     # at most two rows per slice: its first and last row
@@ -88,26 +90,39 @@ def neighbour_in_key(
         list(schema.fields) + [T.StructField(prefix + v, schema[v].dataType) for v in values]
     )
 
-    def shift(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pdf = _frame(batches, columns)
-        if not len(pdf):
-            return
-        part = TaskContext.get().partitionId()
-        keys = pdf[key].to_numpy()
-        n = len(pdf)
+    def finish(batch: pd.DataFrame, neighbour: dict | None) -> pd.DataFrame:
+        """The batch with its neighbour columns; ``neighbour`` is the row across its edge."""
+        keys = batch[key].to_numpy()
+        n = len(batch)
         src = np.arange(n) + direction
         inside = (src >= 0) & (src < n)
         same = np.zeros(n, dtype=bool)
         same[inside] = keys[src[inside]] == keys[inside]
-        out = pdf.copy()
         edge = 0 if direction < 0 else n - 1
+        out = batch.copy()
         for v in values:
-            col = pdf[v].to_numpy(dtype=object)
+            col = batch[v].to_numpy(dtype=object)
             shifted = np.full(n, None, dtype=object)
             shifted[same] = col[src[same]]
-            if part in across:
-                shifted[edge] = across[part][v]
+            if neighbour is not None and neighbour[key] == keys[edge]:
+                shifted[edge] = neighbour[v]
             out[prefix + v] = shifted
-        yield out
+        return out
+
+    def shift(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # batches stream through one at a time; the row across each batch edge
+        # is carried from the batch before (or, for the next row, held one batch)
+        outside = across.get(TaskContext.get().partitionId())
+        held = None
+        for batch in _nonempty(batches):
+            if direction < 0:
+                yield finish(batch, outside)
+                outside = batch.iloc[len(batch) - 1].to_dict()
+            else:
+                if held is not None:
+                    yield finish(held, batch.iloc[0].to_dict())
+                held = batch
+        if held is not None:
+            yield finish(held, outside)
 
     return ordered.mapInPandas(shift, out_schema)

@@ -56,8 +56,12 @@ def model_runs(data, reset="UK"):
     return out
 
 
-@pytest.mark.parametrize("seed,slices,block", [(1, None, 4096), (2, 5, 2), (3, 13, 1), (4, 2, 3)])
-def test_itinerary_scan_matches_model(spark, seed, slices, block):
+@pytest.mark.parametrize(
+    "seed,slices,block,batch",
+    [(1, None, 4096, 10000), (2, 5, 2, 10000), (3, 13, 1, 7), (4, 2, 3, 1), (5, 3, 2, 4)],
+)
+def test_itinerary_scan_matches_model(spark, seed, slices, block, batch):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch))
     data = random_log(seed)
     fl = log(spark, data)
     want = model_runs(data)
@@ -73,6 +77,7 @@ def test_itinerary_scan_matches_model(spark, seed, slices, block):
     assert {r.passengerId: (r.n, r.m, r.d) for r in per} == {
         p: (sum(r[1] for r in runs),) * 3 for p, runs in want.items()
     }
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10000")
 
 
 @pytest.mark.parametrize("hot_rows", [1, 3, 1000])
@@ -86,7 +91,9 @@ def test_pair_members_matches_brute_force(spark, hot_rows):
     assert got == want
 
 
-def test_neighbour_in_key_matches_shift(spark):
+@pytest.mark.parametrize("batch", [10000, 1, 4])
+def test_neighbour_in_key_matches_shift(spark, batch):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch))
     rnd = random.Random(7)
     data = [(rnd.choice([1, 1, 1, 2, 3]), i, rnd.choice(["a", "b", None])) for i in range(300)]
     df = spark.createDataFrame(data, "k long, o long, v string")
@@ -102,6 +109,7 @@ def test_neighbour_in_key_matches_shift(spark):
                 j = i + direction
                 want[(k, o)] = items[j][1] if 0 <= j < len(items) else None
         assert got == want
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10000")
 
 
 def test_connected_components_matches_union_find(spark):
