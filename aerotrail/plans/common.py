@@ -65,3 +65,16 @@ def flown_rows(flights: DataFrame) -> DataFrame:
         .withColumn("year", F.year("day"))
         .withColumn("month", F.month("day"))
     )
+
+
+def sorted_result(df: DataFrame, *order) -> DataFrame:
+    """``df`` sorted for output, without running its last aggregate twice.
+
+    A global sort samples its input to choose range bounds, and the sample
+    runs the input's whole stage; when that stage is an expensive aggregate it
+    would run twice. A round-robin shuffle first materialises the rows, so
+    the sample reads shuffle output instead.
+    """
+    spark = df.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(partitions).orderBy(*order)

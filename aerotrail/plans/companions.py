@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from aerotrail.functions.dates import flight_day
 from aerotrail.operators.components import connected_components
 from aerotrail.operators.pairs import pair_members
-from aerotrail.plans.common import day_between
+from aerotrail.plans.common import day_between, sorted_result
 
 FLIGHT = ["flightId", "date"]
 
@@ -76,7 +76,7 @@ def pair_totals(flights: DataFrame, **skew) -> DataFrame:
 
 def flights_together(flights: DataFrame, more_than: int = 3, **skew) -> DataFrame:
     """Passenger pairs with more than ``more_than`` joined row pairs on shared flights."""
-    return (
+    together = (
         pair_totals(flights, **skew)
         .where(F.col("together") > F.lit(more_than))
         .select(
@@ -84,8 +84,8 @@ def flights_together(flights: DataFrame, more_than: int = 3, **skew) -> DataFram
             F.col("passenger_2").alias("Passenger_2_ID"),
             F.col("together").alias("Number_of_Flights_Together"),
         )
-        .orderBy(F.col("Number_of_Flights_Together").desc(), "Passenger_1_ID", "Passenger_2_ID")
     )
+    return sorted_result(together, F.col("Number_of_Flights_Together").desc(), "Passenger_1_ID", "Passenger_2_ID")
 
 
 def flights_together_named(
@@ -168,7 +168,7 @@ def flown_together_in_range(
     pairs = pair_members(
         _flight_number_members(rows), ["flightId"], carry=["rows", "first_day", "last_day"], **skew
     )
-    return (
+    together = (
         by_pair(pairs, "member_1", "member_2")
         .groupBy(F.col("member_1").alias("Passenger_1_ID"), F.col("member_2").alias("Passenger_2_ID"))
         .agg(
@@ -184,8 +184,8 @@ def flown_together_in_range(
             F.date_format("first", "yyyy-MM-dd").alias("From"),
             F.date_format("last", "yyyy-MM-dd").alias("To"),
         )
-        .orderBy("From", "To", "Passenger_1_ID", "Passenger_2_ID")
     )
+    return sorted_result(together, "From", "To", "Passenger_1_ID", "Passenger_2_ID")
 
 
 def passenger_flights(flights: DataFrame) -> DataFrame:
