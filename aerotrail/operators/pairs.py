@@ -18,8 +18,9 @@ task into the whole job.
    bucket, and the join key gains the bucket number. Every unordered pair
    still meets exactly once -- at the bucket of its left member -- but the
    group's pairs are produced by ``fan`` tasks instead of one;
-4. shares one scan: both join sides and the hot-group pass read the same
-   member aggregate, whose shuffle Spark reuses.
+4. shares one scan between the two join sides, which read the same member
+   aggregate and so reuse its shuffle; the hot-group pass reads a pruned
+   copy (group and member columns only).
 
 Groups that are not hot join on their key alone, with no repetition. Adaptive
 query execution's skew-join split stays on as a second line of defence for
@@ -48,14 +49,13 @@ def hot_groups(
     """Groups with more than ``hot_rows`` rows and the number of buckets for each.
 
     At most ``max_hot_keys`` rows, the largest groups first, so the result is
-    safe to broadcast whatever the input size. The aggregate reads every
-    column of ``items`` so that, when ``items`` is itself an aggregate, this
-    pass and the pairing share its shuffle instead of computing it twice.
+    safe to broadcast whatever the input size. Only the member keys are
+    read, so when ``items`` is an aggregate this pass runs a pruned copy of it
+    (a distinct of the group and member columns).
     """
-    touch = [F.max(F.col(c)).alias(f"_touch_{i}") for i, c in enumerate(items.columns) if c not in keys]
     return (
         items.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_rows"), *touch)
+        .agg(F.count(F.lit(1)).alias("_rows"))
         .where(F.col("_rows") > F.lit(hot_rows))
         .orderBy(F.col("_rows").desc())
         .limit(max_hot_keys)
