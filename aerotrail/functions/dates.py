@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

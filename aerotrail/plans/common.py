@@ -14,11 +14,6 @@ def as_date(value: dt.date | str) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
 
 
-def with_day(flights: DataFrame, name: str = "day") -> DataFrame:
-    """The log with its day under the flight-date rule."""
-    return flights.withColumn(name, flight_day("date"))
-
-
 def day_between(start: dt.date | str, end: dt.date | str, date_col: str = "date") -> Column:
     """Rows whose day lies in [start, end], inclusive.
 

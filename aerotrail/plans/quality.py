@@ -15,10 +15,6 @@ from aerotrail.functions.dates import date_class, days_late, flight_day, utc_dat
 
 LOG_COLUMNS = ["passengerId", "flightId", "from", "to", "date", "seq", "received_at"]
 
-# rules a record must pass to be used by every report, in the order they are checked
-QUARANTINE_RULES = ["null_passenger", "null_flight", "bad_date", "null_country"]
-
-
 def records(flights: DataFrame) -> DataFrame:
     """One row per record (distinct seq) with its seven columns and its copy count."""
     return flights.groupBy("seq").agg(
