@@ -179,6 +179,10 @@ def longest_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return itineraries.longest_run(_log(spark, tables_dir))
 
 
+def longest_run_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return itineraries.longest_run_span(_log(spark, tables_dir))
+
+
 def longest_run_overall(spark: SparkSession, tables_dir: str) -> DataFrame:
     return itineraries.longest_run_overall(_log(spark, tables_dir))
 
