@@ -316,6 +316,12 @@ def passenger_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def passengers_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return passengers.passengers_as_of(
+        read_passengers(spark, tables_dir), read_passenger_updates(spark, tables_dir), "2022-01-01 00:00:00"
+    )
+
+
 # --- estimates --------------------------------------------------------------
 
 def approx_passengers_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ The feed's ``change`` is read trimmed and without case (``upsert`` or
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,6 +70,19 @@ def passenger_merge(passengers: DataFrame, updates: DataFrame) -> DataFrame:
     return unchanged.unionByName(upserted)
 
 
+def passengers_as_of(passengers: DataFrame, updates: DataFrame, as_of: str = "2022-01-01 00:00:00") -> DataFrame:
+    """The passenger table as it stood at ``as_of`` (UTC): only changes made by then apply.
+
+    Re-running a report for a past date needs the names as they were; this is
+    the merge restricted to the feed's changes with ``changed_at <= as_of``.
+    The instant is compared in microseconds since the epoch, so the session
+    time zone does not matter.
+    """
+    moment = dt.datetime.fromisoformat(as_of).replace(tzinfo=dt.timezone.utc)
+    micros = int(moment.timestamp()) * 1_000_000 + moment.microsecond
+    return passenger_merge(passengers, updates.where(F.unix_micros("changed_at") <= F.lit(micros)))
+
+
 def write_passenger_merge(passengers: DataFrame, updates: DataFrame, path: str) -> DataFrame:
     """Write the merged table to ``path``, which may be the table being merged.
 
