@@ -127,13 +127,15 @@ def dated_records(flights: DataFrame) -> DataFrame:
 def write_dated_table(flights: DataFrame, path: str) -> None:
     """Write the dated records partitioned by year and month, replacing the table.
 
-    Records are clustered by (year, month) before the write so each task
-    writes few partition folders, and dynamic overwrite is not used: a rerun
-    replaces the whole table.
+    Records are range-partitioned by (year, month, seq) before the write, so
+    each task writes into one or two partition folders while a busy month is
+    still spread over many tasks (a plain repartition by month would give a
+    whole month to one task). Dynamic overwrite is not used: a rerun replaces
+    the whole table.
     """
     (
         dated_records(flights)
-        .repartition("year", "month")
+        .repartitionByRange("year", "month", "seq")
         .write.mode("overwrite")
         .partitionBy("year", "month")
         .parquet(path)
@@ -151,9 +153,9 @@ def passengers_without_names(flights: DataFrame, passengers: DataFrame) -> DataF
 def passengers_without_flights(flights: DataFrame, passengers: DataFrame) -> DataFrame:
     """Passenger-table ids never seen in the flight log, with their table rows."""
     named = passengers.groupBy("passengerId").agg(F.count(F.lit(1)).alias("name_rows"))
-    return named.join(
-        flights.select("passengerId").where(F.col("passengerId").isNotNull()), "passengerId", "left_anti"
-    )
+    # distinct ids collapse map-side, so the anti join shuffles one row per id per task
+    flying = flights.select("passengerId").where(F.col("passengerId").isNotNull()).distinct()
+    return named.join(flying, "passengerId", "left_anti")
 
 
 def duplicate_passenger_ids(passengers: DataFrame) -> DataFrame:
