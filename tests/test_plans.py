@@ -8,7 +8,8 @@ from tests import support
 # analyses whose per-task work is a vectorised pandas scan by design
 PANDAS_SCANS = {
     "country_visits", "country_runs", "longest_run", "longest_run_overall", "run_length_histogram",
-    "longest_run_normalized", "connecting_legs", "passenger_change_history", "approx_top_flyers",
+    "longest_run_normalized", "longest_run_span", "connecting_legs", "passenger_change_history",
+    "approx_top_flyers",
 }
 # analyses that write tables or run several jobs; their plans are checked elsewhere
 WRITERS = {"quarantine_log_rows", "log_to_dated_table", "passenger_merge", "report_job", "log_schema_check"}
