@@ -123,3 +123,18 @@ def test_flown_together_in_range_edges(spark):
         (1, 2, 2, "2017-01-02", "2017-01-03")
     ]
     assert rows(companions.flown_together_in_range(fl, 0, "2017-01-03", "2017-01-01")) == []
+
+
+def test_flights_together_named(spark):
+    data = sum((both(1, 2, f, "FR", "US", f"2017-01-0{f}") for f in (1, 2, 3, 4)), [])
+    people = names(spark, [(1, "Ann", "Lee"), (1, "Ann", "Li")])
+    got = sorted(rows(companions.flights_together_named(log(spark, data), people)))
+    assert got == [(1, "Ann", "Lee", 2, None, None, 4), (1, "Ann", "Li", 2, None, None, 4)]
+
+
+def test_top_flyers_per_month_keeps_ties(spark):
+    data = [(p, p * 10 + i, "FR", "US", "2017-01-05") for p in range(1, 13) for i in range(2)]
+    data += [(99, 1, "FR", "US", "2017-01-06")] * 3 + [(98, 1, "FR", "US", "2017-02-30")]
+    got = rows(activity.top_flyers_per_month(log(spark, data), k=2))
+    want = [(2017, 1, 99, 3, 1), (2017, 2, 98, 1, 1)] + [(2017, 1, p, 2, 2) for p in range(1, 13)]
+    assert sorted(got) == sorted(want)
