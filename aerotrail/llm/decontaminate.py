@@ -11,14 +11,16 @@ share a hash with a benchmark item are checked by their exact edit distance.
 Windows have the items' sizes and start at every word of every text. A window
 within the allowed edits of an item shares a minimum of word pairs with it (each
 edit breaks two at most), so windows below that minimum are skipped before the
-walk, which loses nothing. The filters sent to all tasks are bitmaps of a fixed
-size, whatever the size of the benchmark.
+walk, which loses nothing. The benchmark is the query set: it is sent to the
+tasks in blocks of bounded size, and only verified passages leave them.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -33,7 +35,8 @@ LEAST_WORDS = 5
 RECALL = 0.99
 SAMPLED_STEPS = 2
 STEP_AGREEMENT = 0.4  # chance that a step of two windows agrees at the lowest similarity
-BITMAP_BITS = 23
+BITMAP_BITS = 22
+BLOCK_WORDS = 1_000_000
 
 
 def walks(recall: float = RECALL, steps: int = SAMPLED_STEPS, agreement: float = STEP_AGREEMENT) -> int:
@@ -88,17 +91,30 @@ def sampled_hashes(windows: np.ndarray, repeats: int) -> np.ndarray:
     return value
 
 
-def edit_distances(item: np.ndarray, regions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Least edits between ``item`` and a start of each region, a row of words, and that start's length."""
-    columns = np.arange(regions.shape[1] + 1)
-    row = np.broadcast_to(columns, (len(regions), len(columns))).copy()
+def edit_distances(item: np.ndarray, regions: np.ndarray, anywhere: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Least edits between ``item`` and a stretch of each region, a row of words, and where that stretch ends.
+
+    The stretch begins with the region, or ``anywhere`` in it.
+    """
+    columns = np.arange(regions.shape[1] + 1, dtype=np.int32)
+    row = np.broadcast_to(columns * (not anywhere), (len(regions), len(columns)))
+    new = np.empty(row.shape, np.int32)
     for i, word in enumerate(item, 1):
-        new = np.minimum(row[:, 1:] + 1, row[:, :-1] + (regions != word))
-        new = np.concatenate([np.full((len(regions), 1), i), new], axis=1)
+        new[:, 0] = i
+        np.minimum(row[:, 1:] + 1, row[:, :-1] + (regions != word), out=new[:, 1:])
         row = np.minimum.accumulate(new - columns, axis=1) + columns
     return row.min(axis=1), row.argmin(axis=1)
 
 
+def best_stretches(item: np.ndarray, regions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The least edits between ``item`` and any stretch of each region, where that begins, and its length."""
+    least, end = edit_distances(item, regions, anywhere=True)
+    back = end[:, None] - 1 - np.arange(regions.shape[1])
+    turned = np.where(back >= 0, np.take_along_axis(regions, np.maximum(back, 0), axis=1), np.uint64(0))
+    _, length = edit_distances(item[::-1], turned)
+    return least, end - length, length
+
+
 def benchmark_words(benchmark: DataFrame, item_id: str, text: str) -> DataFrame:
     """``item_id``, ``words`` (hashes), ``size`` (window length) and ``hashes`` of every item long enough."""
 
@@ -119,22 +135,79 @@ def benchmark_words(benchmark: DataFrame, item_id: str, text: str) -> DataFrame:
     return rows.mapInPandas(scan, f"item_id {kind}, words array<long>, size int, hashes array<long>")
 
 
-def _bitmaps(items: DataFrame) -> tuple[list[int], np.ndarray, np.ndarray]:
-    """The window lengths in use, and bitmaps of the items' word pairs by length and of their hashes."""
+@dataclass
+class Searched:
+    """A block of benchmark items, ready to be looked up in a task."""
 
-    def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for words, size, hashes in zip(batch["words"], batch["size"], batch["hashes"], strict=True):
-                pairs = _salted(_pairs(np.asarray(words, np.int64).view(np.uint64)), size)
-                for kind, values in ((0, pairs), (1, np.asarray(hashes, np.int64).view(np.uint64))):
-                    yield pd.DataFrame({"kind": kind, "place": np.unique(_place(values))})
-
-    sizes = sorted(r["size"] for r in items.select("size").distinct().collect())
-    # Distinct places of a bitmap of fixed size: at most two for each of its bits.
-    marked = items.mapInPandas(places, "kind int, place int").distinct().toPandas()
+    ids: np.ndarray
+    words: list[np.ndarray]
+    sizes: list[int]
+    hashes: np.ndarray  # sorted
+    owners: np.ndarray  # the item of each hash
+    pair_map: np.ndarray
+    hash_map: np.ndarray
+
+
+def _searched(items: pd.DataFrame) -> Searched:
+    words = [np.asarray(w, np.int64).view(np.uint64) for w in items["words"]]
+    hashes = np.concatenate([np.asarray(h, np.int64).view(np.uint64) for h in items["hashes"]])
+    owners = np.repeat(np.arange(len(items)), walks())
+    order = np.argsort(hashes, kind="stable")
     maps = np.zeros((2, 1 << BITMAP_BITS), bool)
-    maps[marked["kind"], marked["place"]] = True
-    return sizes, maps[0], maps[1]
+    for w, size in zip(words, items["size"], strict=True):
+        maps[0, _place(_salted(_pairs(w), size))] = True
+    maps[1, _place(hashes)] = True
+    sizes = sorted({int(s) for s in items["size"]})
+    return Searched(items["item_id"].to_numpy(), words, sizes, hashes[order], owners[order], maps[0], maps[1])
+
+
+def _matches(hashes: np.ndarray, ends: np.ndarray, items: Searched, similarity: float) -> Iterator[pd.DataFrame]:
+    """Verified windows of some texts, whose words end at ``ends``: ``doc`` and ``item`` are positions."""
+    pairs = _pairs(hashes)
+    begins = np.concatenate([[0], ends])
+    for size in items.sizes:
+        longest = size * 11 // 10 + 1
+        edits = most_edits(longest, similarity)
+        hits = np.concatenate([[0], np.cumsum(items.pair_map[_place(_salted(pairs, size))], dtype=np.int32)])
+        hits = np.pad(hits, (0, size), mode="edge")
+        shared = hits[size - 1 : size - 1 + len(hashes)] - hits[: len(hashes)]
+        starts = np.flatnonzero(shared >= max(size - 1 - 2 * edits, 1))
+        starts = starts[ends[np.searchsorted(ends, starts, "right")] - starts >= size - edits]
+        for at in np.array_split(starts, max(1, len(starts) * size >> 20)):
+            words = _region(hashes, ends, at, size)
+            sampled = sampled_hashes(words, walks())
+            row, walk = np.nonzero(items.hash_map[_place(sampled)])
+            low = np.searchsorted(items.hashes, sampled[row, walk], "left")
+            count = np.searchsorted(items.hashes, sampled[row, walk], "right") - low
+            start = at[np.repeat(row, count)]
+            item = items.owners[np.arange(len(start)) - np.repeat(np.cumsum(count) - count, count) + np.repeat(low, count)]
+            for i, start in _runs(item, start, ends, size):
+                least, begin, length = best_stretches(items.words[i], _region(hashes, ends, start, size + longest + edits))
+                doc = np.searchsorted(ends, start, "right")
+                near = {"doc": doc, "item": i, "edits": least, "first_word": start + begin - begins[doc], "words": length}
+                near = pd.DataFrame(near).assign(item_words=len(items.words[i]))
+                yield near[least <= most_edits(len(items.words[i]), similarity)]
+
+
+def _region(hashes: np.ndarray, ends: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """``size`` words from each start, zeros beyond the text's end."""
+    places = starts[:, None] + np.arange(size)
+    inside = places < ends[np.searchsorted(ends, starts, "right")][:, None]
+    return np.where(inside, hashes[np.minimum(places, len(hashes) - 1)], np.uint64(0))
+
+
+def _runs(item: np.ndarray, start: np.ndarray, ends: np.ndarray, size: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each item with the first starts of its runs of candidate windows; a run spans less than ``size`` starts."""
+    item, start = np.unique(np.stack([item, start]), axis=1)
+    doc = np.searchsorted(ends, start, "right")
+    new = np.ones(len(start), bool)
+    new[1:] = (np.diff(item) != 0) | (np.diff(doc) != 0) | (np.diff(start) > size)
+    first = start[np.maximum.accumulate(np.where(new, np.arange(len(start)), 0))]
+    part = (start - first) // size
+    new[1:] |= np.diff(part) != 0
+    item, start = item[new], start[new]
+    for i in np.unique(item):
+        yield i, start[item == i]
 
 
 def find_passages(
@@ -145,6 +218,7 @@ def find_passages(
     item_id: str = "item_id",
     item_text: str = "text",
     similarity: float = SIMILARITY,
+    block_words: int = BLOCK_WORDS,
 ) -> DataFrame:
     """A row for each document and benchmark item that it holds, with the item's best place in it.
 
@@ -153,85 +227,38 @@ def find_passages(
     deleted or replaced; ``first_word`` and ``words`` give the passage in the
     document. Null texts hold nothing, items under five words are not looked
     for, and rows that repeat an id count as one document or item.
+
+    The benchmark is searched in blocks of about ``block_words`` words, each
+    sent to all tasks for a pass over the documents.
     """
     items = stored(benchmark_words(benchmark, item_id, item_text), "benchmark-items")
-    sizes, pair_map, hash_map = _bitmaps(items)
-    sent = docs.sparkSession.sparkContext.broadcast((sizes, pair_map, hash_map))
-    repeats = walks()
+    blocks = -(-(items.agg(F.sum(F.size("words"))).first()[0] or 1) // block_words)
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
+    schema = (
+        f"doc_id {dict(rows.dtypes)['doc_id']}, item_id {dict(items.dtypes)['item_id']}, "
+        "edits int, first_word int, words int, item_words int"
+    )
 
-    def candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sizes, pair_map, hash_map = sent.value
-        for batch in batches:
-            ids = batch["doc_id"]
-            for first, texts in in_pieces(batch["text"].fillna("")):
-                found = split_words([t.lower() for t in texts], marks=False)
-                if len(found.hashes) < 2:
-                    continue
-                ends = found.text_starts[1:]
-                pairs = _pairs(found.hashes)
-                for size in sizes:
-                    edits = most_edits(size * 11 // 10 + 1, similarity)
-                    hits = np.concatenate([[0], np.cumsum(pair_map[_place(_salted(pairs, size))], dtype=np.int32)])
-                    hits = np.pad(hits, (0, size), mode="edge")
-                    shared = hits[size - 1 : size - 1 + len(found.hashes)] - hits[: len(found.hashes)]
-                    at = np.flatnonzero(shared >= max(size - 1 - 2 * edits, 1))
-                    doc = np.searchsorted(ends, at, "right")
-                    fits = ends[doc] - at >= size - edits
-                    for part in np.array_split(np.stack([at[fits], doc[fits]]), max(1, fits.sum() * size >> 20), axis=1):
-                        near = _colliding(found.hashes, ends, part, size, edits, repeats, hash_map, ids, first)
+    def search(block: int) -> DataFrame:
+        part = items.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == block).toPandas()
+        sent = docs.sparkSession.sparkContext.broadcast(_searched(part) if len(part) else None)
+
+        def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for first, texts in in_pieces(batch["text"].fillna("")):
+                    found = split_words([t.lower() for t in texts], marks=False)
+                    if sent.value is None or len(found.hashes) < 2:
+                        continue
+                    for near in _matches(found.hashes, found.text_starts[1:], sent.value, similarity):
                         if len(near):
-                            yield near
+                            ids = batch["doc_id"].iloc[first + near["doc"].to_numpy()].to_numpy()
+                            yield near.assign(doc_id=ids, item_id=sent.value.ids[near["item"]]).drop(columns=["doc", "item"])
 
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
-    kind = dict(rows.dtypes)["doc_id"]
-    near = rows.mapInPandas(candidates, f"doc_id {kind}, first_word int, region array<long>, hash long")
-    keys = items.select("item_id", "words", F.explode("hashes").alias("hash"))
+        return rows.mapInPandas(scan, schema)
 
-    def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            batch = batch.assign(of=[np.asarray(w, np.int64).tobytes() for w in batch["words"]])
-            batch = batch.assign(long=batch["region"].map(len))
-            for (words, _), part in batch.groupby(["of", "long"]):
-                item = np.frombuffer(words, np.int64)
-                edits, length = edit_distances(item, np.stack([*part["region"]]))
-                part = part[["doc_id", "item_id", "first_word"]].assign(edits=edits, words=length, item_words=len(item))
-                yield part[edits <= most_edits(len(item), similarity)]
-
-    item_kind = dict(items.dtypes)["item_id"]
-    matches = near.join(keys, "hash").drop("hash").dropDuplicates(["doc_id", "item_id", "first_word"])
-    checked = matches.mapInPandas(
-        verify, f"doc_id {kind}, item_id {item_kind}, first_word int, edits int, words int, item_words int"
-    )
     best = F.min(F.struct("edits", "first_word", "words", "item_words")).alias("best")
-    return checked.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
-
-
-def _colliding(
-    hashes: np.ndarray,
-    ends: np.ndarray,
-    windows: np.ndarray,
-    size: int,
-    edits: int,
-    repeats: int,
-    hash_map: np.ndarray,
-    ids: pd.Series,
-    first: int,
-) -> pd.DataFrame:
-    """The windows that may share a hash with an item, each with the words from its start on, for every such hash."""
-    at, doc = windows
-    region = at[:, None] + np.arange(size * 11 // 10 + 1 + edits)
-    words = np.where(region < ends[doc][:, None], hashes[np.minimum(region, len(hashes) - 1)], np.uint64(0))
-    sampled = sampled_hashes(words[:, :size], repeats)
-    row, walk = np.nonzero(hash_map[_place(sampled)])
-    begins = np.concatenate([[0], ends])[doc]
-    return pd.DataFrame(
-        {
-            "doc_id": ids.iloc[first + doc[row]].to_numpy(),
-            "first_word": (at - begins)[row],
-            "region": list(words.view(np.int64)[row]),
-            "hash": sampled.view(np.int64)[row, walk],
-        }
-    )
+    matches = reduce(DataFrame.union, map(search, range(blocks)))
+    return matches.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
 
 
 def without_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
