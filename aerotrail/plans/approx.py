@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerotrail.operators.heavy_hitters import top_keys
 from aerotrail.plans.common import flown_rows
 
 
@@ -38,17 +37,17 @@ def _passenger_counts(flights: DataFrame) -> DataFrame:
     )
 
 
-def approx_top_flyers(flights: DataFrame, k: int = 100, capacity: int = 10_000) -> DataFrame:
-    """The ``k`` heaviest flyers by rows with a non-null flightId, in bounded memory.
+def approx_top_flyers(flights: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` heaviest flyers by rows with a non-null flightId, equal counts by id.
 
-    Each task keeps at most ``capacity`` counters (Misra-Gries); the merged
-    summaries give a candidate set that provably holds the true top k, and
-    only the candidates are counted exactly (see
-    :mod:`aerotrail.operators.heavy_hitters`).
+    Counts combine before the shuffle and spill where they must, so the exact
+    answer needs no more memory than an estimate and has no error.
     """
-    rows = flights.where(F.col("flightId").isNotNull())
-    return top_keys(rows, "passengerId", k, capacity).select(
-        "passengerId", F.col("rows").cast("double").alias("flights_est")
+    counts = flights.where(F.col("flightId").isNotNull() & F.col("passengerId").isNotNull()).groupBy("passengerId")
+    return (
+        counts.agg(F.count(F.lit(1)).cast("double").alias("flights_est"))
+        .orderBy(F.desc("flights_est"), "passengerId")
+        .limit(k)
     )
 
 

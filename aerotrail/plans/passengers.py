@@ -9,28 +9,23 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerotrail.operators.sequences import neighbour_in_key
 
 
 def _normalised(updates: DataFrame) -> DataFrame:
     return updates.withColumn("change", F.lower(F.trim(F.col("change"))))
 
 
-def passenger_change_history(updates: DataFrame, slices: int | None = None) -> DataFrame:
+def passenger_change_history(updates: DataFrame) -> DataFrame:
     """Each change with the time its name held from and until, and whether it is current.
 
-    The next change of the same passenger comes from :func:`neighbour_in_key`,
-    so a passenger with a very long history is still split across tasks.
+    Equal times of one passenger follow ``update_id``.
     """
-    changes = _normalised(updates).select(
-        "update_id", "passengerId", "change", "firstName", "lastName", "changed_at"
-    )
-    linked = neighbour_in_key(
-        changes, "passengerId", ["changed_at", "update_id"], ["changed_at"], 1, "next_", slices
-    )
+    changes = _normalised(updates)
+    following = Window.partitionBy("passengerId").orderBy("changed_at", "update_id")
+    linked = changes.withColumn("next_changed_at", F.lead("changed_at").over(following))
     return linked.select(
         "update_id",
         "passengerId",

@@ -1,9 +1,8 @@
 """Data quality of the flight log and the passenger table.
 
 Rows of the flight log that share ``seq`` are resent copies of one record and
-equal in every column. Record-level analyses collapse them with a hash
-aggregate keyed by ``seq``, whose map-side step merges copies before the
-shuffle however many there are.
+equal in every column. Record-level analyses collapse them by all columns: a
+hash aggregate without a sort, which merges copies before the shuffle.
 """
 
 from __future__ import annotations
@@ -17,15 +16,12 @@ LOG_COLUMNS = ["passengerId", "flightId", "from", "to", "date", "seq", "received
 
 def records(flights: DataFrame) -> DataFrame:
     """One row per record (distinct seq) with its seven columns and its copy count."""
-    return flights.groupBy("seq").agg(
-        *[F.first(c).alias(c) for c in LOG_COLUMNS if c != "seq"],
-        F.count(F.lit(1)).alias("copies"),
-    )
+    return flights.groupBy(*LOG_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def dedup_flight_log(flights: DataFrame) -> DataFrame:
     """The log with resent copies removed: one row per seq, columns unchanged."""
-    return flights.dropDuplicates(["seq"]).select(*LOG_COLUMNS)
+    return flights.select(*LOG_COLUMNS).distinct()
 
 
 def date_format_profile(flights: DataFrame) -> DataFrame:

@@ -124,7 +124,7 @@ def connecting_legs(flights: DataFrame, slices: int | None = None) -> DataFrame:
     legs = (
         flights.where(F.col("passengerId").isNotNull() & F.col("date").isNotNull())
         .select("passengerId", "date", "seq", "from", "to")
-        .dropDuplicates(["seq"])
+        .distinct()
     )
     linked = neighbour_in_key(legs, "passengerId", ["date", "seq"], ["to"], -1, "prev_", slices)
     return linked.groupBy("passengerId").agg(
@@ -152,7 +152,7 @@ def round_trips(flights: DataFrame) -> DataFrame:
         .withColumn("day", flight_day("date"))
         .where(F.col("day").isNotNull())
         .select("seq", "passengerId", "from", "to", "day")
-        .dropDuplicates(["seq"])
+        .distinct()
     )
     per_day = legs.groupBy("passengerId", "from", "to", "day").agg(F.count(F.lit(1)).alias("n"))
     last = per_day.groupBy("passengerId", "from", "to").agg(F.max(F.struct("day", "n")).alias("m"))
@@ -172,10 +172,10 @@ def round_trips(flights: DataFrame) -> DataFrame:
         (F.col("rev_last") > F.col("day")) | (F.col("rev_on_last") > 1)
     )
     return (
-        legs.join(reverse, ["passengerId", "from", "to"], "left")
+        per_day.join(reverse, ["passengerId", "from", "to"], "left")
         .groupBy("passengerId")
         .agg(
-            F.count(F.lit(1)).alias("legs"),
-            F.sum(F.when(returned, 1).otherwise(0)).cast("bigint").alias("returned"),
+            F.sum("n").alias("legs"),
+            F.sum(F.when(returned, F.col("n")).otherwise(0)).cast("bigint").alias("returned"),
         )
     )

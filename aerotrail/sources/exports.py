@@ -121,8 +121,8 @@ def ingest_passenger_csv(lines: DataFrame) -> DataFrame:
 
 
 def require_accepted(lines: DataFrame, kind: str) -> None:
-    """Raise ``ValueError`` listing every rejected file of ``kind`` (a small list)."""
-    bad = rejected_files(lines, kind).limit(1000).collect()
+    """Raise ``ValueError`` listing every rejected file of ``kind`` with its header."""
+    bad = rejected_files(lines, kind).collect()
     if bad:
         listing = "; ".join(f"{r.file_name}: {r.header!r}" for r in bad)
         raise ValueError(f"export files with a header that does not match the {kind} schema: {listing}")

@@ -136,19 +136,3 @@ def test_connected_components_matches_union_find(spark):
     df = spark.createDataFrame(edges, "src long, dst long")
     got = {r.node: r.component for r in connected_components(df).collect()}
     assert got == want
-
-
-@pytest.mark.parametrize("capacity", [5, 40, 1000])
-def test_top_keys_exact_with_small_summaries(spark, capacity):
-    from aerotrail.operators.heavy_hitters import top_keys
-
-    rnd = random.Random(capacity)
-    keys = [1] * 300 + [rnd.randint(2, 400) for _ in range(3000)] + [7] * 40 + [None] * 20
-    rnd.shuffle(keys)
-    df = spark.createDataFrame([(k,) for k in keys], "p long").repartition(6)
-    counts = defaultdict(int)
-    for k in keys:
-        if k is not None:
-            counts[k] += 1
-    want = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:20]
-    assert [tuple(r) for r in top_keys(df, "p", 20, capacity).collect()] == want

@@ -42,7 +42,7 @@ def test_as_of_ignores_later_changes_and_session_zone(spark):
 
 
 def test_history_links_each_change_to_the_next(spark):
-    rows = {r.update_id: r for r in passengers.passenger_change_history(feed(spark), slices=3).collect()}
+    rows = {r.update_id: r for r in passengers.passenger_change_history(feed(spark)).collect()}
     assert rows[10].valid_to == rows[11].valid_from and rows[11].valid_to is None and rows[11].current
     assert rows[4].change == "delete" and rows[4].valid_to == rows[5].valid_from
     assert rows[5].current and not rows[4].current
