@@ -142,6 +142,7 @@ def judge_urls(
     )
     scores = spread(seeds, directed).groupBy(F.col("host").alias("of"))
     scores = scores.agg(*(F.sum(F.when(F.col("kind") == k, F.col("score")).otherwise(0.0)).alias(k) for k in ("trust", "distrust")))
+    scores = stored(scores, "host-scores")  # of known size, so URLs are shuffled by host only if it is large
     trust, distrust = F.coalesce("trust", F.lit(0.0)), F.coalesce("distrust", F.lit(0.0))
     by_host = F.when((distrust >= block_from) & (distrust > trust), "block").otherwise("allow")
     return told.join(scores, F.col("host") == F.col("of"), "left").select(
