@@ -74,9 +74,14 @@ def pair_members(
     hot_rows: int = DEFAULT_HOT_ROWS,
     max_fan: int = DEFAULT_MAX_FAN,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+    including: str | None = None,
 ) -> DataFrame:
     """Every pair of members sharing a group, the smaller member first.
 
+    ``including`` names a boolean column, never null: only pairs with at least one
+    member where it is true are made. Such a member comes first, and the smaller
+    one if it holds for both.
+
     ``items`` has one row per group and member, with non-null keys and member.
     The result has the group ``keys``, ``member_1`` < ``member_2``, and each
     ``carry`` column twice, suffixed ``_1`` and ``_2``.
@@ -90,7 +95,11 @@ def pair_members(
     tagged = items.join(F.broadcast(hot), keys, "left").withColumn(
         "_fan", F.coalesce(F.col("_fan"), F.lit(1))
     )
-    left = tagged.select(
+    first, apart = tagged, F.col("member_1") < F.col("member_2")
+    if including:
+        first = tagged.where(including)
+        apart = apart | ~F.col("_both")
+    left = first.select(
         *keys,
         F.col(member).alias("member_1"),
         *[F.col(c).alias(f"{c}_1") for c in carry],
@@ -100,10 +109,11 @@ def pair_members(
         *keys,
         F.col(member).alias("member_2"),
         *[F.col(c).alias(f"{c}_2") for c in carry],
+        *([F.col(including).alias("_both")] if including else []),
         F.explode(F.sequence(F.lit(0), F.col("_fan") - 1)).alias("_bucket"),
     )
     return (
         left.join(right, keys + ["_bucket"], "inner")
-        .where(F.col("member_1") < F.col("member_2"))
-        .drop("_bucket")
+        .where(apart)
+        .drop("_bucket", "_both")
     )

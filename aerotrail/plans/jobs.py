@@ -347,11 +347,13 @@ def csv_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_flight_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return exports.ingest_flight_csv(read_export_lines(spark, tables_dir))
+    """Flight rows of the export files; the rejected files are listed in the session's work area."""
+    return exports.ingest(read_export_lines(spark, tables_dir), "flights", work_area(spark, "rejected-flight-files"))
 
 
 def ingest_passenger_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return exports.ingest_passenger_csv(read_export_lines(spark, tables_dir))
+    """Passenger rows of the export files; the rejected files are listed in the session's work area."""
+    return exports.ingest(read_export_lines(spark, tables_dir), "passengers", work_area(spark, "rejected-passenger-files"))
 
 
 # --- the report job ---------------------------------------------------------

@@ -7,6 +7,8 @@ hash aggregate without a sort, which merges copies before the shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from aerotrail.functions.dates import date_class, days_late, flight_day, utc_dat
 
 LOG_COLUMNS = ["passengerId", "flightId", "from", "to", "date", "seq", "received_at"]
 
+
 def records(flights: DataFrame) -> DataFrame:
     """One row per record (distinct seq) with its seven columns and its copy count."""
     return flights.groupBy(*LOG_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
@@ -49,25 +52,15 @@ def late_records(flights: DataFrame, max_days: int = 7) -> DataFrame:
 
 
 def log_column_profile(flights: DataFrame) -> DataFrame:
-    """Nulls and distinct non-null values of every log column, in one scan."""
-    aggs = []
-    for c in LOG_COLUMNS:
-        aggs.append(F.sum(F.col(c).isNull().cast("long")).alias(f"{c}__nulls"))
-        aggs.append(F.countDistinct(c).alias(f"{c}__distinct"))
-    wide = flights.agg(*aggs)
-    stacked = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(c).alias("column"),
-                    F.coalesce(F.col(f"{c}__nulls"), F.lit(0)).cast("bigint").alias("nulls"),
-                    F.col(f"{c}__distinct").alias("distinct_values"),
-                )
-                for c in LOG_COLUMNS
-            ]
-        )
-    ).alias("r")
-    return wide.select(stacked).select("r.column", "r.nulls", "r.distinct_values")
+    """Nulls and distinct non-null values of every log column; each column is read and counted by itself."""
+
+    def profile(column: str) -> DataFrame:
+        values = flights.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+        nulls = F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("rows"))), F.lit(0))
+        counts = values.agg(nulls.alias("nulls"), F.count("value").alias("distinct_values"))
+        return counts.select(F.lit(column).alias("column"), "nulls", "distinct_values")
+
+    return reduce(DataFrame.union, map(profile, LOG_COLUMNS))
 
 
 def daily_log_arrivals(flights: DataFrame, max_days: int = 7) -> DataFrame:

@@ -110,14 +110,10 @@ def parse_exports(lines: DataFrame, kind: str) -> DataFrame:
     return body.select("file_name", "line_no", *fields)
 
 
-def ingest_flight_csv(lines: DataFrame) -> DataFrame:
-    """Flight rows of accepted flight export files."""
-    return parse_exports(lines, "flights")
-
-
-def ingest_passenger_csv(lines: DataFrame) -> DataFrame:
-    """Passenger rows of accepted passenger export files."""
-    return parse_exports(lines, "passengers")
+def ingest(lines: DataFrame, kind: str, rejected_to: str) -> DataFrame:
+    """The rows of accepted ``kind`` files; all rejected ones are listed, with their headers, in a new Parquet folder."""
+    rejected_files(lines, kind).write.parquet(rejected_to)
+    return parse_exports(lines, kind)
 
 
 def require_accepted(lines: DataFrame, kind: str) -> None:

@@ -42,7 +42,7 @@ def test_header_check(spark):
 
 
 def test_flight_rows(spark):
-    got = sorted(tuple(r) for r in exports.ingest_flight_csv(lines(spark)).collect())
+    got = sorted(tuple(r) for r in exports.parse_exports(lines(spark), "flights").collect())
     ok, low = "exports/flights/2022-01-01/ok.csv", "exports/flights/2022-01-04/lower.csv"
     assert got == [
         (ok, 2, 1, 10, "Paris, FR", "UK", "2022-01-01"),
@@ -56,7 +56,7 @@ def test_flight_rows(spark):
 
 
 def test_passenger_rows_and_rejections(spark):
-    got = sorted(tuple(r) for r in exports.ingest_passenger_csv(lines(spark)).collect())
+    got = sorted(tuple(r) for r in exports.parse_exports(lines(spark), "passengers").collect())
     p = "exports/passengers/2022-01-01/p.csv"
     assert got == [(p, 2, 7, "Lee, Jr", "Ann"), (p, 3, None, "Bo", "Chan")]
     rejected = {r.file_name for r in exports.rejected_files(lines(spark), "passengers").collect()}
@@ -67,3 +67,14 @@ def test_passenger_rows_and_rejections(spark):
         assert "swapped.csv" in str(err) and "gate.csv" in str(err)
     else:
         raise AssertionError("rejected files must fail the load")
+
+
+def test_ingestion_lists_every_rejected_file(spark, tmp_path):
+    many = [(f"exports/flights/{i}/bad.csv", 1, f"bad{i}") for i in range(1200)]
+    rows = lines(spark).union(spark.createDataFrame(many, "file_name string, line_no long, line string"))
+    got = exports.ingest(rows, "flights", str(tmp_path / "rejected"))
+    assert got.select("file_name").distinct().count() == 2
+    listed = {r.file_name: r.header for r in spark.read.parquet(str(tmp_path / "rejected")).collect()}
+    assert len(listed) == 1202
+    assert listed["exports/flights/7/bad.csv"] == "bad7"
+    assert listed["exports/flights/2022-01-02/swapped.csv"] == "flightId,passengerId,from,to,date"

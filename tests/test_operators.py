@@ -136,3 +136,13 @@ def test_connected_components_matches_union_find(spark):
     df = spark.createDataFrame(edges, "src long, dst long")
     got = {r.node: r.component for r in connected_components(df).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("hot_rows", [3, 1000])
+def test_pairs_including_a_marked_member(spark, hot_rows):
+    rows = [(g, m, (g + m) % 4 == 0) for g in range(5) for m in range(12 - g)]
+    df = spark.createDataFrame(rows, "g int, m int, new boolean")
+    pairs = pair_members(df, ["g"], "m", ["new"], hot_rows=hot_rows, including="new").collect()
+    got = sorted((r.g, *sorted((r.member_1, r.member_2))) for r in pairs)
+    want = sorted((g, a, b) for g, a, x in rows for h, b, y in rows if g == h and a < b and (x or y))
+    assert got == want

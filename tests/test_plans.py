@@ -56,3 +56,9 @@ def test_top_k_is_bounded(spark):
     assert "TakeOrderedAndProject" in plan
     plan = plan_text(jobs.top_companions(spark, support.tables_dir("sf0.001")))
     assert "WindowGroupLimit" in plan
+
+
+def test_log_rows_are_grouped_without_sorting_or_multiplying(spark):
+    for name in ("dedup_flight_log", "duplicate_log_records", "late_records", "daily_log_arrivals", "log_column_profile"):
+        plan = plan_text(getattr(jobs, name)(spark, support.tables_dir("sf0.001")))
+        assert "SortAggregate" not in plan and "Expand" not in plan, name
