@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from collections.abc import Iterator
+from pathlib import Path
+from zipfile import PyZipFile
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+import aerotrail
 from aerotrail.session import work_area
 
 SPACE = "\t\n\x0b\x0c\r "
@@ -19,6 +23,18 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def send_library(spark: SparkSession) -> None:
+    """Let Python workers import this package where it isn't installed; sent once in each Spark application."""
+    context, package = spark.sparkContext, Path(aerotrail.__file__).parent
+    sent = any(address.endswith("/aerotrail.zip") for address in context.listFiles)
+    if sent or not package.is_dir():  # no folder: it was submitted as an archive
+        return
+    path = f"{tempfile.mkdtemp(prefix='aerotrail-code-')}/aerotrail.zip"  # Spark serves it to the executors
+    with PyZipFile(path, "w") as archive:
+        archive.writepy(str(package))
+    context.addPyFile(path)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate result once to the session's shared work area and read it back.
 

@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerotrail.llm.common import stored
+from aerotrail.llm.common import send_library, stored
 from aerotrail.llm.words import in_pieces, mix, split_words
 
 SIMILARITY = 0.8
@@ -231,6 +231,7 @@ def find_passages(
     The benchmark is searched in blocks of about ``block_words`` words, each
     sent to all tasks for a pass over the documents.
     """
+    send_library(docs.sparkSession)
     items = stored(benchmark_words(benchmark, item_id, item_text), "benchmark-items")
     blocks = -(-(items.agg(F.sum(F.size("words"))).first()[0] or 1) // block_words)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))

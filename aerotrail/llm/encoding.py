@@ -11,6 +11,8 @@ import numpy as np
 import tiktoken
 from pyspark.sql import SparkSession
 
+from aerotrail.llm.common import send_library
+
 VOCABULARY = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ID_TYPE = np.dtype("<u4")
@@ -46,4 +48,5 @@ def encoder(ranks: bytes) -> Encoder:
 
 def shared_vocabulary(spark: SparkSession, path: str | None = None):
     """The vocabulary file's content as a broadcast value: tasks need no file of their own."""
+    send_library(spark)
     return spark.sparkContext.broadcast(read_vocabulary(path))

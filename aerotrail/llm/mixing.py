@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aerotrail.llm.common import fresh_name, stored
+from aerotrail.llm.common import fresh_name, send_library, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 16
@@ -92,6 +92,7 @@ def mix_sources(
     id are separate documents. No document is taken more than three times.
     """
     spark = docs.sparkSession
+    send_library(spark)
     sized = stored(
         docs.select(
             F.col(doc_id).alias("doc_id"),

@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aerotrail.llm.common import send_library
+
 TOKEN = re.compile(
     r"<!--(?:.*?-->|.*\Z)|<!\[CDATA\[(?P<cdata>.*?)(?:\]\]>|\Z)|<[!?][^>]*>?"
     r"|<(?P<close>/)?(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>",
@@ -208,5 +210,6 @@ def page_text(page: Column) -> Column:
 
 def extract_pages(pages: DataFrame) -> DataFrame:
     """Id, url, main text and its length in characters for every page, rows that repeat included."""
+    send_library(pages.sparkSession)
     text = pages.select("page_id", "url", page_text(F.col("html")).alias("text"))
     return text.withColumn("n_chars", F.char_length("text").cast("long"))

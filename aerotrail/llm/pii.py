@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerotrail.llm.common import send_library
+
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -231,6 +233,7 @@ def personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
             yield pd.DataFrame({"doc_id": batch["doc_id"], "plain": spans[0], "found": spans[1]})
 
     span = "array<struct<kind: string, start: int, end: int>>"
+    send_library(docs.sparkSession)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
     return rows.mapInPandas(scan, f"doc_id {dict(rows.dtypes)['doc_id']}, plain {span}, found {span}")
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aerotrail.llm.common import fresh_name
+from aerotrail.llm.common import fresh_name, send_library
 from aerotrail.llm.words import in_pieces, split_words
 
 SLOTS = 1 << 15
@@ -64,6 +64,7 @@ def _context_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def word_vectors(docs: DataFrame, text: str = "text") -> np.ndarray:
     """One vector per slot from all texts: its own index vector and the direction of its summed contexts."""
+    send_library(docs.sparkSession)
     names = [f"v{i}" for i in range(WIDTH)]
     schema = T.StructType([*(T.StructField(n, T.DoubleType()) for n in names), T.StructField("slot", T.LongType())])
     sums = (
@@ -202,6 +203,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", scor
 
     An input column that is named like ``score`` is replaced.
     """
+    send_library(docs.sparkSession)
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")

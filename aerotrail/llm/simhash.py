@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerotrail.llm.common import merge_linked, stored, whole_groups
+from aerotrail.llm.common import merge_linked, send_library, stored, whole_groups
 from aerotrail.operators.components import connected_components
 
 SEED = 42
@@ -58,6 +58,7 @@ def fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sh
             values = np.array([fingerprint(t, shingle) for t in batch["text"]], np.uint64)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": values.view(np.int64)})
 
+    send_library(docs.sparkSession)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
     return rows.mapInPandas(scan, f"doc_id {dict(rows.dtypes)['doc_id']}, fingerprint long")
 

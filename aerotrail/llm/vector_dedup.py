@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerotrail.llm.common import merge_linked, stored, whole_groups
+from aerotrail.llm.common import merge_linked, send_library, stored, whole_groups
 from aerotrail.operators.components import connected_components
 
 PASSES = 12
@@ -123,6 +123,7 @@ def link_vectors(
     link with nothing. Vectors link only with others of their length. Rows that
     repeat an id count as vectors of their own.
     """
+    send_library(table.sparkSession)
     rows = table.select(F.col(vec_id).alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"))
     usable = F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     usable = F.coalesce(usable & F.exists("vector", lambda v: v != 0), F.lit(False))
