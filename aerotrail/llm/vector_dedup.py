@@ -74,16 +74,14 @@ def pass_links(vectors: DataFrame, key: str, least: float, neighbours: int) -> D
 def count_partners(members: DataFrame, least: float, block: int = BLOCK) -> DataFrame:
     """``node`` and ``partners``, the rows at ``least`` or more within the node's group, itself included.
 
-    ``members`` has ``component``, ``node``, ``vector`` and ``copies``. A group is
+    ``members`` has ``component``, its ``size`` in vectors, ``node``, ``vector`` and ``copies``. A group is
     cut into blocks of about ``block`` vectors, and every two blocks meet in one
     cell, so no task holds more than two blocks of a group.
     """
-    sizes = members.groupBy("component").agg(F.ceil(F.count("*") / block).alias("blocks"))
     mine = F.pmod(F.xxhash64("node"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     cells = (
-        members.join(sizes.where("blocks > 1"), "component", "left")
-        .withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
+        members.withColumn("blocks", F.ceil(F.col("size") / block))
         .withColumn("mine", mine)
         .withColumn("other", other)
         .select("component", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"), "mine", "node", "vector", "copies")
@@ -143,9 +141,9 @@ def link_vectors(
     links = reduce(DataFrame.union, (pass_links(keyed, n, least, neighbours) for n in names))
     groups = connected_components(links)
     members = stored(distinct.join(groups, "node"), "vector-groups")
-    partners = count_partners(members, least)
-    smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    grouped = members.join(smallest, "component").join(partners, "node").select("vector", "partners", "component_id")
+    whole = members.groupBy("component").agg(F.count("*").alias("size"), F.min("first_id").alias("component_id"))
+    members = members.join(stored(whole, "vector-group-sizes"), "component")  # of known size, so a large group needn't move
+    grouped = members.join(count_partners(members, least), "node").select("vector", "partners", "component_id")
     alone = distinct.join(groups, "node", "left_anti").select(
         "vector", F.col("copies").alias("partners"), F.col("first_id").alias("component_id")
     )
