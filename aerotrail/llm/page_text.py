@@ -9,6 +9,11 @@ blocks, so that a heading or a short paragraph between long ones shares their
 score, fused with the ratio of the whole container, and compared with a
 threshold relative to the page's best. Parts whose tag, role or class names a
 non-article purpose (menu, advert, comments) take no part.
+
+Short pieces of an article, such as list items and table cells, score low by
+themselves. An article element is therefore kept whole if any of its blocks is.
+Elsewhere, what lies between well-scored blocks of one element belongs to them,
+as do the lists and tables beside them.
 """
 
 from __future__ import annotations
@@ -69,6 +74,7 @@ OTHER_NAMES = {
     "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "subscription", "toolbar", "topbar", "widget",
 }
 ARTICLES = {"article", "main"}
+LISTS = {"ul", "ol", "dl", "table"}
 
 MARKS = re.compile(r"[.,;:!?…。、，？！]")
 THRESHOLD = 0.1  # of the page's best path
@@ -80,6 +86,7 @@ class Block:
     path: str
     container: str
     in_article: bool
+    holder: Open
     parts: list[str] = field(default_factory=list)
     plain: bool = False  # has text outside links
 
@@ -91,6 +98,9 @@ class Open:
     other: bool
     in_article: bool
     linked: bool
+    parent: Open | None = None
+    article: Open | None = None  # the outermost article element around it, or else the main element
+    whole: bool = True  # false for a main element with articles in it, which also holds what is not theirs
 
 
 def _is_other(tag: str, attributes: str, in_article: bool) -> bool:
@@ -127,7 +137,7 @@ def text_blocks(page: str) -> list[Block]:
             if not text.strip():
                 return
             holder = next(o for o in reversed(stack) if o.tag not in INLINE)
-            current = Block(holder.path, holder.path.rpartition("/")[0], top.in_article)
+            current = Block(holder.path, holder.path.rpartition("/")[0], top.in_article, holder)
             blocks.append(current)
         current.parts.append(text)
         current.plain |= not top.linked and not text.isspace()
@@ -172,10 +182,37 @@ def text_blocks(page: str) -> list[Block]:
             close = re.compile(rf"</{re.escape(tag)}\b[^>]*>?", re.IGNORECASE).search(page, at)
             at = close.end() if close else end
             continue
-        stack.append(Open(tag, f"{top.path}/{tag}", other, inside, top.linked or tag == "a"))
+        opened = Open(tag, f"{top.path}/{tag}", other, inside, top.linked or tag == "a", top, top.article)
+        if tag in ARTICLES and not (top.article and (top.article.tag == "article" or tag == "main")):
+            if top.article:
+                top.article.whole = False
+            opened.article = opened
+        stack.append(opened)
     return blocks
 
 
+def _belonging(blocks: list[Block], kept: np.ndarray, strong: np.ndarray) -> list[bool]:
+    """Which blocks are part of a kept article, or lie between or in lists beside ``strong`` blocks of one element."""
+    articles = {id(b.holder.article) for b, k in zip(blocks, kept, strict=True) if k and b.holder.article}
+    reach: dict[int, tuple[int, int]] = {}
+    for i in np.flatnonzero(strong).tolist():
+        for element in (blocks[i].holder, blocks[i].holder.parent):
+            reach[id(element)] = (reach.get(id(element), (i, i))[0], i)
+
+    def belongs(i: int) -> bool:
+        element = blocks[i].holder
+        if element.article and element.article.whole:
+            return id(element.article) in articles
+        while element.parent:
+            first, last = reach.get(id(element), (i, i))
+            if first < i < last or (element.tag in LISTS and id(element.parent) in reach):
+                return True
+            element = element.parent
+        return False
+
+    return [bool(k) or belongs(i) for i, k in enumerate(kept)]
+
+
 def main_text(page: str) -> str:
     """The article's blocks, white space joined, one line each; empty if the page has no text."""
     blocks = [(b, " ".join("".join(b.parts).split())) for b in text_blocks(page)]
@@ -194,7 +231,9 @@ def main_text(page: str) -> str:
     own = np.array([ratio[b.path] for b, _ in blocks])
     around = np.convolve(own, SMOOTHING)[2:-2] / np.convolve(np.ones(len(own)), SMOOTHING)[2:-2]
     fused = np.maximum(around, [ratio[b.container + "/*"] for b, _ in blocks])
-    keep = (fused >= THRESHOLD * fused.max()) & [b.plain or b.in_article for b, _ in blocks]
+    least = THRESHOLD * fused.max()
+    usable = np.array([b.plain or b.in_article for b, _ in blocks])
+    keep = usable & _belonging([b for b, _ in blocks], usable & (fused >= least), usable & (own >= least))
     return "\n".join(text for (_, text), k in zip(blocks, keep, strict=True) if k)
 
 

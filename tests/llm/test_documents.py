@@ -79,6 +79,19 @@ def test_page_text_leaves_only_the_article():
     assert page_text.main_text("") == "" and page_text.main_text("<p") == "<p" and page_text.main_text("a < b") == "a < b"
 
 
+def test_page_text_keeps_short_pieces_of_an_article():
+    long = "<p>" + "Some words of a story, told at length. " * 10 + "</p>"
+    items = "<ul>" + "".join(f"<li>Item number {i:05}</li>" for i in range(9)) + "</ul>"
+    cells = "<table>" + "".join(f"<tr><td>Row {i}<td>{i * i}</tr>" for i in range(9)) + "</table>"
+    end = "<section><h2>Sources</h2>" + "<p>A book</p>" * 5 + "</section>"
+    for story in (long + items + long + cells + long, long + long + items, long + long + cells, long + items + end + long):
+        pieces = len(re.findall("<(?:p|li|td|h2)>", story))
+        for tag in ("article", "main", "div"):
+            text = page_text.main_text(f"<body><ul><li><a href=/>Home</a></ul><{tag}>{story}</{tag}><div>Made by us</div>")
+            assert text.removesuffix("\nMade by us").count("\n") + 1 == pieces and "Home" not in text
+    assert page_text.main_text(f"<main><article>{long}{end}</article></main>").endswith("A book")
+
+
 def test_page_text_of_odd_rows(spark):
     pages = spark.createDataFrame([(1, None, None, 0), (1, "u", "", 0), (None, "u", "<p>é x</p>", 0)], "page_id long, url string, html string, text int")
     assert [tuple(r)[2:] for r in page_text.extract_pages(pages).collect()] == [("", 0), ("", 0), ("é x", 3)]
