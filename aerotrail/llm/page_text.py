@@ -8,7 +8,10 @@ outside an article element. The ratios are smoothed over the page's order of
 blocks, so that a heading or a short paragraph between long ones shares their
 score, fused with the ratio of the whole container, and compared with a
 threshold relative to the page's best. Parts whose tag, role or class names a
-non-article purpose (menu, advert, comments) take no part.
+non-article purpose (menu, advert, comments) take no part. A class or id name
+counts as a whole: ``sidebar-left`` is a sidebar, ``has-sidebar`` is not. An
+article element in a part so named is still the article if it holds more text
+than the rest of the page.
 
 Short pieces of an article, such as list items and table cells, score low by
 themselves. An article element is therefore kept whole if any of its blocks is.
@@ -57,7 +60,7 @@ SIBLINGS = {
 }
 SCOPES = {"ul", "ol", "dl", "table", "article", "section", "div", "main", "body", "select"}
 
-# Parts of a page that are not its article, by tag, by ARIA role, and by words in class and id names.
+# Parts of a page that are not its article, by tag, by ARIA role, and by class and id names.
 OTHER_TAGS = {
     "head", "nav", "aside", "footer", "form", "button", "select", "menu", "dialog", "svg", "canvas", "audio", "video",
     "object", "applet", "map",
@@ -73,6 +76,19 @@ OTHER_NAMES = {
     "promo", "promotion", "recommended", "related", "replies", "reply", "respond", "search", "share", "sharing",
     "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "subscription", "toolbar", "topbar", "widget",
 }
+# Words that may stand beside those in a name without changing what it names.
+LAYOUT_WORDS = {
+    "area", "bar", "block", "body", "bottom", "box", "button", "buttons", "col", "column", "container", "form", "global",
+    "group", "header", "icons", "inner", "item", "items", "left", "link", "links", "list", "main", "message", "mobile",
+    "outer", "overlay", "page", "panel", "post", "posts", "primary", "right", "secondary", "section", "site", "slot",
+    "sticky", "text", "thread", "title", "top", "unit", "wrap", "wrapper", "x",
+}
+# Names of parts that follow an article; they may hold article elements of their own.
+FOLLOWING = {
+    "comment", "comments", "disqus", "newsletter", "promo", "promotion", "recommended", "related", "replies", "reply",
+    "respond", "sponsor", "sponsored", "subscribe", "subscription",
+}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 ARTICLES = {"article", "main"}
 LISTS = {"ul", "ol", "dl", "table"}
 
@@ -81,6 +97,9 @@ THRESHOLD = 0.1  # of the page's best path
 SMOOTHING = np.exp(-0.5 * (np.arange(-2, 3) / 1.0) ** 2)
 
 
+ARTICLE_TEXT, NAMED_OTHER, OTHER = range(3)  # NAMED_OTHER: by class or id alone, so an article inside may still count
+
+
 @dataclass
 class Block:
     path: str
@@ -95,35 +114,54 @@ class Block:
 class Open:
     tag: str
     path: str
-    other: bool
+    other: int  # ARTICLE_TEXT, NAMED_OTHER or OTHER
     in_article: bool
     linked: bool
     parent: Open | None = None
     article: Open | None = None  # the outermost article element around it, or else the main element
+    doubtful: bool = False  # an article in a part whose name speaks against it
     whole: bool = True  # false for a main element with articles in it, which also holds what is not theirs
 
 
-def _is_other(tag: str, attributes: str, in_article: bool) -> bool:
+def _named_other(tag: str, attribute: str, value: str, in_article: bool) -> int:
+    """What the names in a class or id say of an element."""
+    if attribute == "id" and tag in HEADINGS:
+        return ARTICLE_TEXT  # an anchor made of the heading's words
+    found = ARTICLE_TEXT
+    for name in value.split():
+        words = set(re.split(r"[^a-z]+", name)) - {""}
+        others = words & OTHER_NAMES
+        if not others or not words <= OTHER_NAMES | LAYOUT_WORDS:
+            continue
+        if not FOLLOWING.isdisjoint(others):
+            return OTHER
+        if not (attribute == "id" and tag == "section" and in_article):  # the section's subject
+            found = NAMED_OTHER
+    return found
+
+
+def _is_other(tag: str, attributes: str, in_article: bool) -> int:
     if tag in OTHER_TAGS or (tag == "header" and not in_article):
-        return True
+        return OTHER
     if not attributes or tag in ("html", "body", "article", "main"):
-        return False
+        return ARTICLE_TEXT
+    found = ARTICLE_TEXT
     for name, value in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'").lower()
         if name == "hidden" or (name == "aria-hidden" and value == "true"):
-            return True
+            return OTHER
         if name == "style" and re.search(r"display\s*:\s*none", value):
-            return True
+            return OTHER
         if name == "role" and value in OTHER_ROLES:
-            return True
-        if name in ("class", "id") and not OTHER_NAMES.isdisjoint(re.split(r"[^a-z]+", value)):
-            return True
-    return False
+            return OTHER
+        if name in ("class", "id"):
+            found = max(found, _named_other(tag, name, value, in_article))
+    return found
 
 
 def text_blocks(page: str) -> list[Block]:
     """The page's text blocks in order, without those of parts that are not the article."""
-    stack = [Open("", "", False, False, False)]
+    stack = [Open("", "", ARTICLE_TEXT, False, False)]
     blocks: list[Block] = []
     current: Block | None = None
     at, end = 0, len(page)
@@ -177,12 +215,13 @@ def text_blocks(page: str) -> list[Block]:
                     break
         top = stack[-1]
         inside = top.in_article or tag in ARTICLES
-        other = top.other or _is_other(tag, found["attributes"], top.in_article)
+        clears = tag in ARTICLES and top.other == NAMED_OTHER
+        other = ARTICLE_TEXT if clears else max(top.other, _is_other(tag, found["attributes"], top.in_article))
         if tag in RAW:
             close = re.compile(rf"</{re.escape(tag)}\b[^>]*>?", re.IGNORECASE).search(page, at)
             at = close.end() if close else end
             continue
-        opened = Open(tag, f"{top.path}/{tag}", other, inside, top.linked or tag == "a", top, top.article)
+        opened = Open(tag, f"{top.path}/{tag}", other, inside, top.linked or tag == "a", top, top.article, top.doubtful or clears)
         if tag in ARTICLES and not (top.article and (top.article.tag == "article" or tag == "main")):
             if top.article:
                 top.article.whole = False
@@ -217,6 +256,9 @@ def main_text(page: str) -> str:
     """The article's blocks, white space joined, one line each; empty if the page has no text."""
     blocks = [(b, " ".join("".join(b.parts).split())) for b in text_blocks(page)]
     blocks = [(b, text) for b, text in blocks if text]
+    doubtful = sum(len(text) for b, text in blocks if b.holder.doubtful)
+    if doubtful and doubtful <= sum(len(text) for b, text in blocks if b.plain and not b.holder.doubtful):
+        blocks = [(b, text) for b, text in blocks if not b.holder.doubtful]
     if any(b.in_article for b, _ in blocks):
         blocks = [(b, text) for b, text in blocks if b.in_article]
     if not blocks:

@@ -92,6 +92,19 @@ def test_page_text_keeps_short_pieces_of_an_article():
     assert page_text.main_text(f"<main><article>{long}{end}</article></main>").endswith("A book")
 
 
+def test_page_text_matches_whole_names():
+    long = "Some words of a story, told at length. " * 10
+    story = f'<h2 id="related-work">Related work</h2><p>{long}</p><section id="search"><h3 id="menu">Search</h3><p>{long}</p></section>'
+    want = "\n".join(["Related work", long.strip(), "Search", long.strip()])
+    for name in ("has-sidebar", "content-with-sidebar", "sidebar", "sidebar-left wide"):
+        for tag in ("article", "main"):
+            assert page_text.main_text(f'<body><div class="{name}"><{tag}>{story}</{tag}></div>') == want
+    teaser = "<article><p>Another story.</p></article>"
+    for name in ("sidebar", "comments", "related-posts", "comment-list"):
+        for tag in ("article", "div"):
+            assert page_text.main_text(f'<{tag}><p>{long}</p></{tag}><div class="{name}">{teaser}</div>') == long.strip()
+
+
 def test_page_text_of_odd_rows(spark):
     pages = spark.createDataFrame([(1, None, None, 0), (1, "u", "", 0), (None, "u", "<p>é x</p>", 0)], "page_id long, url string, html string, text int")
     assert [tuple(r)[2:] for r in page_text.extract_pages(pages).collect()] == [("", 0), ("", 0), ("é x", 3)]
