@@ -1,10 +1,12 @@
 """URL verdicts by rules, and by trust that spreads over the link graph where no rule fits.
 
 Hosts whose pages the rules allow seed trust, hosts whose pages they block seed
-distrust, each by the share of its pages. Trust spreads along links as in
-personalised PageRank: who a trusted host links to is trusted a little.
-Distrust spreads against the links: who links to a blocked host is suspect. A
-host is blocked if its distrust reaches a threshold and exceeds its trust.
+distrust, each by the share of its pages. Trust spreads along links: a trusted
+host shares it among those it links to, who are trusted a little. Distrust
+spreads against the links: a host is as suspect as the hosts it links to are on
+average, however many others link to them. Links never lower a score below what
+the host's own pages give it. A host is blocked if its distrust reaches a
+threshold and exceeds its trust.
 """
 
 from __future__ import annotations
@@ -87,26 +89,29 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def spread(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, steps: int = STEPS) -> DataFrame:
-    """Personalised PageRank: ``kind``, ``host`` and ``score``.
+    """``kind`` (trust or distrust), ``host`` and ``score``, from 0 to 1.
 
-    ``seeds`` has ``kind``, ``host`` and ``seed``, ``links`` has ``kind``,
-    ``src``, ``dst`` and ``links``. Kinds spread apart from each other. Scores are
-    on the seeds' scale: a host without links keeps its whole score.
+    ``seeds`` has ``kind``, ``host`` and ``seed``, ``links`` has ``src``, ``dst``
+    and ``links``. What a link passes on is its share of the source's links. Each
+    step passes on ``damping`` of it; only the last link of distrust passes all, so
+    that a host with half its links to blocked hosts has a distrust of a half.
     """
-    out = Window.partitionBy("kind", "src")
-    shares = links.select("kind", "src", "dst", (F.col("links") / F.sum("links").over(out)).alias("share"))
-    hosts = seeds.select("kind", F.col("host").alias("src")).union(links.select("kind", "dst")).distinct()
-    ends = hosts.join(links, ["kind", "src"], "left_anti")
-    edges = stored(shares.union(ends.select("kind", "src", F.col("src"), F.lit(1.0))), "host-shares")
-    again = seeds.select("kind", "host", ((1 - damping) * F.col("seed")).alias("score"))
+    out = Window.partitionBy("src")
+    shares = links.select("src", "dst", (F.col("links") / F.sum("links").over(out)).alias("share"))
+    along = shares.select(F.lit("trust").alias("kind"), F.col("src").alias("host"), F.col("dst").alias("to"), "share")
+    against = shares.select(F.lit("distrust"), "dst", "src", "share")
+    edges = stored(along.union(against), "host-shares")
+    own = seeds.select("kind", "host", "seed", F.lit(0.0).alias("gain"))
 
-    def step(scores: DataFrame, _: int) -> DataFrame:
-        held = scores.withColumnRenamed("host", "src")
-        gain = damping * F.col("share") * F.col("score")
-        moved = edges.join(held, ["kind", "src"]).select("kind", F.col("dst").alias("host"), gain.alias("score"))
-        return moved.union(again).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+    def step(scores: DataFrame, passed: Column) -> DataFrame:
+        gain = (F.col("share") * F.col("score")).alias("gain")
+        moved = edges.join(scores, ["kind", "host"]).select("kind", F.col("to").alias("host"), F.lit(0.0).alias("seed"), gain)
+        sums = moved.union(own).groupBy("kind", "host").agg(F.max("seed").alias("seed"), F.sum("gain").alias("gain"))
+        gained = passed * F.least(F.round("gain", 12), F.lit(1.0))  # six sixths are a whole
+        return sums.select("kind", "host", F.greatest("seed", gained).alias("score"))
 
-    return reduce(step, range(steps), seeds.select("kind", "host", F.col("seed").alias("score")))
+    last = F.when(F.col("kind") == "distrust", 1.0).otherwise(damping)
+    return reduce(step, [F.lit(damping)] * (steps - 1) + [last], seeds.select("kind", "host", F.col("seed").alias("score")))
 
 
 def judge_urls(
@@ -137,10 +142,7 @@ def judge_urls(
     shares = told.where("host != ''").groupBy("host").agg(share("allow").alias("trust"), share("block").alias("distrust"))
     seeds = stored(shares.unpivot("host", ["trust", "distrust"], "kind", "seed").where("seed > 0"), "host-seeds")
     links = stored(host_links(cut), "host-links")
-    directed = links.select(F.lit("trust").alias("kind"), "src", "dst", "links").union(
-        links.select(F.lit("distrust"), "dst", "src", "links")
-    )
-    scores = spread(seeds, directed).groupBy(F.col("host").alias("of"))
+    scores = spread(seeds, links).groupBy(F.col("host").alias("of"))
     scores = scores.agg(*(F.sum(F.when(F.col("kind") == k, F.col("score")).otherwise(0.0)).alias(k) for k in ("trust", "distrust")))
     scores = stored(scores, "host-scores")  # of known size, so URLs are shuffled by host only if it is large
     trust, distrust = F.coalesce("trust", F.lit(0.0)), F.coalesce("distrust", F.lit(0.0))

@@ -241,6 +241,20 @@ def test_urls_are_judged_by_rule_then_by_links(spark):
     ]
 
 
+def test_distrust_is_not_diluted_by_links(spark):
+    def to(*hosts):
+        return "".join(f"<a href='http://{h}/'>" for h in hosts)
+
+    pages = [("http://bad.com/de/", ""), ("http://good.org/", to("partly.com", "fair.net"))]
+    pages += [(f"http://farm{i}.net/", to("bad.com")) for i in range(3)]
+    pages += [("http://mostly.net/", to("bad.com", "bad.com", "fair.net")), ("http://fair.net/", to("bad.com", "a.net", "b.net"))]
+    pages += [(f"http://partly.com/de/{i}", "") for i in range(4)] + [("http://partly.com/", "")]
+    table = spark.createDataFrame([(i, *p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    got = {r.host: r for r in host_trust.judge_urls(table).where("rule is null or rule = ''").collect()}
+    assert {h for h, r in got.items() if r.verdict == "block"} == {"farm0.net", "farm1.net", "farm2.net", "mostly.net", "partly.com"}
+    assert got["partly.com"].distrust == 0.8 and got["fair.net"].verdict == "allow"
+
+
 def test_packed_rows_give_every_document_back(odd, empty):
     packed = packing.pack_tokens(odd.where("doc_id != 5"), row_tokens=512).withColumn("positions", packing.position_ids()).collect()
     pieces = {}
