@@ -1,9 +1,15 @@
 """Near-duplicate embeddings by sorted projection passes.
 
 Each pass gives every vector a key of concatenated sign hashes on random
-hyperplanes, sorts all vectors by it, and compares each with a bounded window
-of those that follow. Near vectors share long key prefixes, so they lie close
-in some pass; pairs that reach the cosine are united across passes.
+hyperplanes through the vectors' mean, sorts all vectors by it, and compares
+each with a window of those that follow, also across the edges of partitions.
+Near vectors share long key prefixes, so they lie close in some pass; pairs that
+reach the cosine are united across passes.
+
+How many passes a table needs, and how wide a window, is measured on it: sample
+vectors get a partner at just the cosine asked for, and all vectors are counted
+that would stand between the two in each pass. Passes are added, and then the
+window is widened, until the wanted share of these hardest pairs meets.
 
 Large groups of near copies fill more than a window. They still come out whole,
 since neighbours in order are linked and links are united. To count every
@@ -19,6 +25,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +36,9 @@ PASSES = 12
 KEY_BITS = 48
 NEIGHBOURS = 128
 BLOCK = 2048
+RECALL = 0.995  # of pairs at just the least cosine
+PROBES = 400
+MOST_PASSES = 96  # from here on a wider window finds more than further passes
 
 
 def unit_rows(vectors: pd.Series) -> np.ndarray:
@@ -37,10 +47,11 @@ def unit_rows(vectors: pd.Series) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def projection_keys(x: np.ndarray, passes: int, seed: int = 29) -> np.ndarray:
-    """A row of ``passes`` keys for each vector; the first hyperplanes weigh most in the order."""
-    planes = np.random.default_rng(seed + x.shape[1]).standard_normal((x.shape[1], passes * KEY_BITS))
-    signs = (x @ planes > 0).reshape(len(x), passes, KEY_BITS)
+def projection_keys(x: np.ndarray, passes: range, seed: int = 29) -> np.ndarray:
+    """A row of keys for each vector, one for each pass; the first hyperplanes weigh most in the order."""
+    size = (x.shape[1], KEY_BITS)
+    planes = np.hstack([np.random.default_rng([seed, x.shape[1], i]).standard_normal(size) for i in passes])
+    signs = (x @ planes > 0).reshape(len(x), len(passes), KEY_BITS)
     return signs @ (1 << np.arange(KEY_BITS - 1, -1, -1, dtype=np.int64))
 
 
@@ -50,25 +61,132 @@ def _by_length(block: pd.DataFrame) -> Iterator[pd.DataFrame]:
         yield part
 
 
-def pass_links(vectors: DataFrame, key: str, least: float, neighbours: int) -> DataFrame:
-    """Links found by one pass: each vector to the first of its set within the task."""
+def mean_vectors(vectors: DataFrame) -> dict[int, np.ndarray]:
+    """The mean direction of the vectors of each length."""
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tail: pd.DataFrame | None = None
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            rows = batch if tail is None else pd.concat([tail, batch], ignore_index=True)
-            for part in _by_length(rows):
-                x, nodes, root = unit_rows(part["vector"]), part["node"].to_numpy(), np.arange(len(part))
-                for at in range(0, len(x), neighbours):
-                    near = x[at : at + neighbours] @ x[at : at + 2 * neighbours].T >= least
-                    a, b = np.nonzero(np.triu(near, 1))
-                    merge_linked(root, a + at, b + at)
-                linked = np.flatnonzero(root != np.arange(len(root)))
-                yield pd.DataFrame({"src": nodes[root[linked]], "dst": nodes[linked]})
-            tail = rows.tail(neighbours)
+            for part in _by_length(batch):
+                x = unit_rows(part["vector"])
+                sums[x.shape[1]] = sums.get(x.shape[1], 0) + np.append(x.sum(axis=0), len(x))
+        if sums:
+            yield pd.DataFrame({"size": list(sums), "total": list(sums.values())})
+
+    means: dict[int, np.ndarray] = {}
+    for row in vectors.select("vector").mapInPandas(add, "size long, total array<double>").toLocalIterator():
+        means[row["size"]] = means.get(row["size"], 0) + np.array(row["total"])
+    return {size: total[:-1] / total[-1] for size, total in means.items()}
+
+
+def needed_search(
+    vectors: DataFrame, means: dict[int, np.ndarray], least: float, passes: int, neighbours: int, recall: float = RECALL
+) -> tuple[int, int]:
+    """How many passes, and how wide a window, find the share ``recall`` of pairs at a cosine of ``least``."""
+    sample = vectors.select("vector").orderBy(F.xxhash64("node"), "node").limit(PROBES).toPandas()
+    probes = [unit_rows(part["vector"]) for part in _by_length(sample)] if len(sample) else []
+    rng = np.random.default_rng(7)
+    partners = []
+    for x in probes:
+        aside = rng.standard_normal(x.shape)
+        aside -= (aside * x).sum(axis=1, keepdims=True) * x
+        aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+        partners.append(least * x + max(1 - least**2, 0) ** 0.5 * aside)
+    between = np.full(len(sample), np.inf)
+    done = 0
+    while len(sample):
+        tried = range(done, done + PASSES if done else passes)
+        ends = [np.stack([projection_keys(v - means[v.shape[1]], tried) for v in pair]) for pair in zip(probes, partners, strict=True)]
+        low, high = np.concatenate([e.min(axis=0) for e in ends]), np.concatenate([e.max(axis=0) for e in ends])
+        begins = np.cumsum([0, *map(len, probes)])
+
+        def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            counts = np.zeros(low.shape, np.int64)
+            for batch in batches:
+                for part in _by_length(batch):
+                    x = unit_rows(part["vector"])
+                    keys = projection_keys(x - means[x.shape[1]], tried)
+                    apart = np.ones((len(x), len(low)), bool)  # copies of a probe lead to it, so they don't stand between
+                    for at, probe in zip(begins, probes):
+                        if probe.shape[1] == x.shape[1]:
+                            apart[:, at : at + len(probe)] = x @ probe.T < least
+                    for i in range(len(tried)):
+                        inside = (keys[:, i, None] >= low[:, i]) & (keys[:, i, None] <= high[:, i])
+                        counts[:, i] += (inside & apart).sum(axis=0)
+            yield pd.DataFrame({"counts": [counts.ravel()]})
+
+        counts = sum(np.array(r[0]) for r in vectors.select("vector").mapInPandas(count, "counts array<long>").toLocalIterator())
+        between = np.minimum(between, counts.reshape(low.shape).min(axis=1))
+        done = tried.stop
+        if (between < neighbours).mean() >= recall:
+            break
+        if done >= MOST_PASSES:
+            while (between < neighbours).mean() < recall:
+                neighbours *= 2
+            break
+    return max(done, passes), neighbours
+
+
+def _links_in_order(rows: pd.DataFrame, least: float, neighbours: int) -> Iterator[pd.DataFrame]:
+    """Each vector that is near one of the ``neighbours`` before or after it, linked to the first of its set."""
+    for part in _by_length(rows):
+        x, nodes, root = unit_rows(part["vector"]), part["node"].to_numpy(), np.arange(len(part))
+        step = min(neighbours, BLOCK)
+        for at in range(0, len(x), step):
+            for to in range(at, min(at + step + neighbours, len(x)), 2 * step):
+                a, b = np.nonzero(x[at : at + step] @ x[to : to + 2 * step].T >= least)
+                later = b + to > a + at
+                merge_linked(root, a[later] + at, b[later] + to)
+        linked = np.flatnonzero(root != np.arange(len(root)))
+        yield pd.DataFrame({"src": nodes[root[linked]], "dst": nodes[linked]})
+
+
+def _windows(batches: Iterator[pd.DataFrame], least: float, neighbours: int) -> Iterator[pd.DataFrame]:
+    tail: pd.DataFrame | None = None
+    for batch in batches:
+        rows = batch if tail is None else pd.concat([tail, batch], ignore_index=True)
+        yield from _links_in_order(rows, least, neighbours)
+        tail = rows.tail(neighbours)
+
+
+def pass_links(vectors: DataFrame, keys: list[str], least: float, neighbours: int) -> DataFrame:
+    """Links found by a pass for each key: each vector to the first of its set within the task.
+
+    The first and last ``neighbours`` vectors of every partition are then compared
+    in the order of the partitions, so a pair on two sides of an edge is found too.
+    """
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part, seen = TaskContext.get().partitionId(), 0
+        last: pd.DataFrame | None = None
+
+        def numbered() -> Iterator[pd.DataFrame]:
+            nonlocal seen
+            for batch in batches:
+                yield batch.assign(place=np.arange(seen, seen + len(batch)))
+                seen += len(batch)
+
+        def edge(rows: pd.DataFrame) -> pd.DataFrame:
+            return rows[["pass", "node", "vector", "place"]].assign(part=part, src=-1, dst=-1)
+
+        for batch in numbered():
+            yield edge(batch[batch["place"] < neighbours])
+            rows = batch if last is None else pd.concat([last, batch], ignore_index=True)
+            for links in _links_in_order(rows, least, neighbours):
+                yield links.assign(**{"pass": -1, "node": -1, "vector": None, "place": -1, "part": part})
+            last = rows.tail(neighbours)
+        if last is not None:
+            yield edge(last[last["place"] >= neighbours])
+
+    def one_pass(i: int, key: str) -> DataFrame:
+        rows = vectors.select(F.lit(i).alias("pass"), "node", "vector", key)
+        ordered = rows.repartitionByRange(F.col(key), F.col("node")).sortWithinPartitions(key, "node")
+        return ordered.mapInPandas(compare, "src long, dst long, pass int, part int, place long, node long, vector array<double>")
 
-    ordered = vectors.select("node", "vector", key).repartitionByRange(F.col(key), F.col("node"))
-    return ordered.sortWithinPartitions(key, "node").mapInPandas(compare, "src long, dst long")
+    found = stored(reduce(DataFrame.union, (one_pass(i, key) for i, key in enumerate(keys))), "vector-links")
+    edges = found.where("vector is not null").repartition("pass").sortWithinPartitions("pass", "part", "place")
+    across = edges.select("node", "vector").mapInPandas(lambda b: _windows(b, least, neighbours), "src long, dst long")
+    return found.where("vector is null").select("src", "dst").union(across)
 
 
 def count_partners(members: DataFrame, least: float, block: int = BLOCK) -> DataFrame:
@@ -119,7 +237,8 @@ def link_vectors(
 
     Vectors that are null, empty, zero or hold a null or non-finite component
     link with nothing. Vectors link only with others of their length. Rows that
-    repeat an id count as vectors of their own.
+    repeat an id count as vectors of their own. ``passes`` and ``neighbours`` are
+    the least search; a table that needs more gets more.
     """
     send_library(table.sparkSession)
     rows = table.select(F.col(vec_id).alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"))
@@ -128,18 +247,20 @@ def link_vectors(
     good = rows.where(usable)
     same = good.groupBy("vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     distinct = stored(same.withColumn("node", F.monotonically_increasing_id()), "vectors")
+    means = mean_vectors(distinct)
+    passes, neighbours = needed_search(distinct, means, least, passes, neighbours)
     names = [f"key{i}" for i in range(passes)]
 
     def with_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for part in _by_length(batch):
-                keys = projection_keys(unit_rows(part["vector"]), passes)
+                x = unit_rows(part["vector"])
+                keys = projection_keys(x - means[x.shape[1]], range(passes))
                 yield pd.concat([part.reset_index(drop=True), pd.DataFrame(keys, columns=names)], axis=1)
 
     schema = "node long, vector array<double>, " + ", ".join(f"{n} long" for n in names)
     keyed = stored(distinct.select("node", "vector").mapInPandas(with_keys, schema), "vector-keys")
-    links = reduce(DataFrame.union, (pass_links(keyed, n, least, neighbours) for n in names))
-    groups = connected_components(links)
+    groups = connected_components(pass_links(keyed, names, least, neighbours))
     members = stored(distinct.join(groups, "node"), "vector-groups")
     whole = members.groupBy("component").agg(F.count("*").alias("size"), F.min("first_id").alias("component_id"))
     members = members.join(stored(whole, "vector-group-sizes"), "component")  # of known size, so a large group needn't move

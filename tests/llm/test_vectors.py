@@ -30,6 +30,18 @@ def test_groups_and_link_counts_equal_all_cosines(spark):
     assert (got["n_links"][1500:] == 0).all() and got["kept"][1500:].all()
 
 
+def test_crowded_vectors_and_partition_edges_lose_no_pairs(spark):
+    rng = np.random.default_rng(1)
+    x = rng.standard_normal((12_000, 32)) + 1.5  # a mean cosine of about 0.7
+    aside = rng.standard_normal((2000, 32))
+    x[2000:4000] = x[:2000] + 0.3 * np.linalg.norm(x[:2000], axis=1, keepdims=True) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    table = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
+    got = vector_dedup.link_vectors(table, neighbours=16).toPandas().set_index("vec_id").sort_index()
+    assert got["n_links"].sum() >= 0.99 * near.sum() > 1000
+
+
 def test_no_vectors(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert vector_dedup.vector_groups(empty).count() == 0
