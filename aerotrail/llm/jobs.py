@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerotrail.llm import (
+    centroids,
     decontaminate,
     host_trust,
     mixing,
@@ -12,8 +13,10 @@ from aerotrail.llm import (
     page_text,
     pii,
     quality,
+    ranked_search,
     simhash,
     token_counts,
+    toxicity,
     vector_dedup,
 )
 from aerotrail.llm.common import table
@@ -67,3 +70,18 @@ def pack_documents(spark: SparkSession, tables: str) -> DataFrame:
 def count_document_tokens(spark: SparkSession, tables: str) -> DataFrame:
     """The tokens of every document and of each of its lines."""
     return token_counts.count_section_tokens(table(spark, tables, "documents"))
+
+
+def score_document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """The probability that each document is toxic."""
+    return toxicity.toxicity_scores(table(spark, tables, "documents"), table(spark, tables, "labels"))
+
+
+def rank_for_benchmark(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best."""
+    return ranked_search.rank_documents(table(spark, tables, "documents"), table(spark, tables, "benchmark"))
+
+
+def cluster_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Eight clusters of all embeddings."""
+    return centroids.cluster_digest(table(spark, tables, "embeddings"))
