@@ -28,6 +28,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -43,20 +44,27 @@ DISCOUNT = 2
 SHARED_DISCOUNT = 0.75
 TOXIC_SHARE = 0.01  # of a toxic document's words
 SENT_SEQUENCES = 1_000_000
-HELD_WORDS = 100_000
+SENT_LABELS = 5_000_000
+HELD_WORDS = 300_000
 STEPS = 10_000  # of the mean log ratio, in one unit of the calibration table
 
-WORD = re.compile(r"[^\W_]+")
+_LETTERS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
+_PUNCTUATION = re.compile(rb"\xe2[\x80\x81].|\xe3\x80.", re.DOTALL)  # U+2000 to U+207F and U+3000 to U+303F
 
 
 def words_of(text: str | None) -> list[str]:
-    return WORD.findall(text.lower()) if text else []
+    """Lower-case runs of letters, digits and characters beyond ASCII, general punctuation aside."""
+    if not text:
+        return []
+    data = text.lower().encode("utf-8", "replace")
+    return _PUNCTUATION.sub(b" ", data).translate(_LETTERS).decode().split()
 
 
-def sequences(word: str, order: int) -> Iterator[str]:
+def sequences(word: str, order: int) -> list[str]:
     """Each character of a word, and the end of the word, with up to ``order - 1`` characters before it."""
     framed = f" {word} "
-    return (framed[max(0, i - order + 1) : i + 1] for i in range(1, len(framed)))
+    size = len(framed)
+    return [framed[:i] for i in range(2, min(order, size) + 1)] + [framed[i : i + order] for i in range(1, size - order + 1)]
 
 
 def _seen_sequences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -129,8 +137,10 @@ def _toxic_evidence(counted: DataFrame, docs: DataFrame) -> DataFrame:
         .agg(*(F.sum(F.when(F.col("label") == i, F.col("n")).otherwise(0)).alias(c) for i, c in enumerate(("ordinary", "toxic")))),
         "class-counts",
     )
+    supported = counts.where(F.col("toxic") > DISCOUNT)
     context = F.expr("left(seq, length(seq) - 1)")
-    contexts = counts.groupBy(context.alias("context")).agg(
+    needed = supported.select(context.alias("context")).distinct()
+    contexts = counts.withColumn("context", context).join(needed, "context", "left_semi").groupBy("context").agg(
         *(F.sum(c).alias(f"{c}_all") for c in ("ordinary", "toxic")),
         *(F.sum(F.least(F.col(c), F.lit(DISCOUNT))).alias(f"{c}_spare") for c in ("ordinary", "toxic")),
     )
@@ -140,16 +150,24 @@ def _toxic_evidence(counted: DataFrame, docs: DataFrame) -> DataFrame:
         return F.when(F.col(f"{c}_all") > 0, own / F.col(f"{c}_all")).otherwise(F.col("shared"))
 
     return (
-        counts.where(F.col("toxic") > DISCOUNT)
-        .join(contexts, context == F.col("context"))
+        supported.join(contexts, context == F.col("context"))
         .join(_shared_backoff(docs), _last("seq", SHARED_ORDER) == F.col("tail"))
         .select("seq", F.log(probability("toxic") / probability("ordinary")).alias("ratio"))
     )
 
 
-def word_evidence(ratio: float) -> float:
-    """Log ratio of a word's toxic mixture to its ordinary likelihood, from the ratio of the two models."""
-    return math.log1p(TOXIC_SHARE * math.expm1(min(ratio, 500.0)))
+class WordEvidence(dict):
+    """Log ratio of each word's toxic mixture to its ordinary likelihood, kept for the latest words."""
+
+    def __init__(self, ratios: dict[str, float]) -> None:
+        self.ratios = ratios
+
+    def __missing__(self, word: str) -> float:
+        if len(self) >= HELD_WORDS:
+            self.clear()
+        ratio = math.fsum(map(self.ratios.get, sequences(word, ORDER), repeat(0.0)))
+        value = self[word] = math.log1p(TOXIC_SHARE * math.expm1(min(ratio, 500.0)))
+        return value
 
 
 def _means_in_tasks(docs: DataFrame, ratios: dict[str, float], text: str, mean: str) -> DataFrame:
@@ -157,23 +175,10 @@ def _means_in_tasks(docs: DataFrame, ratios: dict[str, float], text: str, mean:
 
     @F.pandas_udf("double")
     def mean_evidence(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        ratio, known = sent.value, {}
-
-        def evidence(words: list[str]) -> Iterator[float]:
-            for word in words:
-                value = known.get(word)
-                if value is None:
-                    value = known[word] = word_evidence(math.fsum(ratio.get(s, 0.0) for s in sequences(word, ORDER)))
-                yield value
-
+        evidence = WordEvidence(sent.value).__getitem__
         for batch in batches:
-            out = []
-            for content in batch:
-                words = words_of(content)
-                out.append(math.fsum(evidence(words)) / len(words) if words else 0.0)
-                if len(known) > HELD_WORDS:
-                    known.clear()
-            yield pd.Series(out, dtype=float)
+            words = map(words_of, batch)
+            yield pd.Series([math.fsum(map(evidence, w)) / len(w) if w else 0.0 for w in words], dtype=float)
 
     return docs.withColumn(mean, mean_evidence(F.col(text).cast("string")))
 
@@ -267,7 +272,8 @@ def fit_toxicity(
     send_library(docs.sparkSession)
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).cast("string").alias("text"))
     known = labels.where(F.col(label).isin(0, 1)).select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label"))
-    labelled = texts.join(known, "id")
+    small = known.count() <= SENT_LABELS  # then texts stay where they are read
+    labelled = texts.join(F.broadcast(known) if small else known, "id")
     fits_curve = F.pmod(F.xxhash64(F.col("id").cast("string")), F.lit(4)) == 0
     evidence = stored(_toxic_evidence(labelled.where(~fits_curve).select("text", "label"), texts), "toxic-evidence")
     model = ToxicityModel(evidence, evidence.count(), sent_sequences=sent_sequences)
