@@ -46,6 +46,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_text_ids(docs: DataFrame, doc_id: str) -> tuple[DataFrame, str]:
+    """``docs`` with ``doc_id`` as text, and its former type.
+
+    pandas turns whole numbers beside a null into floats, which changes ids above
+    2**53. As text they pass through Python unchanged; cast them back afterwards.
+    """
+    kind = docs.schema[doc_id].dataType.simpleString()
+    return docs.withColumn(doc_id, docs[doc_id].cast("string")), kind
+
+
 def fresh_name(prefix: str, taken: list[str]) -> str:
     """A column name that no input column has."""
     name = prefix

@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerotrail.llm.common import send_library, stored
+from aerotrail.llm.common import fresh_name, send_library, stored, with_text_ids
 from aerotrail.llm.words import in_pieces, mix, split_words
 
 SIMILARITY = 0.8
@@ -116,7 +116,7 @@ def best_stretches(item: np.ndarray, regions: np.ndarray) -> tuple[np.ndarray, n
 
 
 def benchmark_words(benchmark: DataFrame, item_id: str, text: str) -> DataFrame:
-    """``item_id``, ``words`` (hashes), ``size`` (window length) and ``hashes`` of every item long enough."""
+    """``item_id`` as text, ``words`` (hashes), ``size`` (window length) and ``hashes`` of every item long enough."""
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -130,9 +130,8 @@ def benchmark_words(benchmark: DataFrame, item_id: str, text: str) -> DataFrame:
                     rows.append((item, words.view(np.int64), size, hashes.view(np.int64)))
             yield pd.DataFrame(rows, columns=["item_id", "words", "size", "hashes"])
 
-    rows = benchmark.select(F.col(item_id).alias("item_id"), F.col(text).cast("string").alias("text"))
-    kind = dict(rows.dtypes)["item_id"]
-    return rows.mapInPandas(scan, f"item_id {kind}, words array<long>, size int, hashes array<long>")
+    rows = benchmark.select(F.col(item_id).cast("string").alias("item_id"), F.col(text).cast("string").alias("text"))
+    return rows.mapInPandas(scan, "item_id string, words array<long>, size int, hashes array<long>")
 
 
 @dataclass
@@ -234,11 +233,8 @@ def find_passages(
     send_library(docs.sparkSession)
     items = stored(benchmark_words(benchmark, item_id, item_text), "benchmark-items")
     blocks = -(-(items.agg(F.sum(F.size("words"))).first()[0] or 1) // block_words)
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
-    schema = (
-        f"doc_id {dict(rows.dtypes)['doc_id']}, item_id {dict(items.dtypes)['item_id']}, "
-        "edits int, first_word int, words int, item_words int"
-    )
+    rows, kind = with_text_ids(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text")), "doc_id")
+    schema = "doc_id string, item_id string, edits int, first_word int, words int, item_words int"
 
     def search(block: int) -> DataFrame:
         part = items.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == block).toPandas()
@@ -259,9 +255,16 @@ def find_passages(
 
     best = F.min(F.struct("edits", "first_word", "words", "item_words")).alias("best")
     matches = reduce(DataFrame.union, map(search, range(blocks)))
-    return matches.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
+    ids = F.col("doc_id").cast(kind).alias("doc_id"), F.col("item_id").cast(benchmark.schema[item_id].dataType).alias("item_id")
+    return matches.groupBy("doc_id", "item_id").agg(best).select(*ids, "best.*")
 
 
 def without_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, with their columns as they were."""
-    return docs.join(find_passages(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """The documents that hold no benchmark item, with their columns as they were.
+
+    Each row is judged by its own text, whatever rows share its id or have none.
+    """
+    key = fresh_name("text_key", docs.columns)
+    keyed = docs.withColumn(key, F.xxhash64(F.col("text").cast("string")))
+    found = find_passages(keyed, benchmark, doc_id=key).select(F.col("doc_id").alias(key)).distinct()
+    return keyed.join(found, key, "left_anti").select(*docs.columns)

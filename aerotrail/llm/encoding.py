@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import lru_cache
 from pathlib import Path
 
@@ -16,6 +17,16 @@ from aerotrail.llm.common import send_library
 VOCABULARY = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ID_TYPE = np.dtype("<u4")
+LONGEST_SPACE = 200_000  # characters; the pattern's look-ahead fails on runs of white space not much longer
+
+
+def without_long_spaces(text: str) -> list[str]:
+    """The text, cut inside runs of white space over LONGEST_SPACE characters only."""
+    if len(text) <= LONGEST_SPACE:
+        return [text]
+    runs = (m.span() for m in re.finditer(r"\s+", text))
+    cuts = [at for start, end in runs for at in range(start + LONGEST_SPACE, end, LONGEST_SPACE)]
+    return [text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)], strict=True)]
 
 
 def vocabulary_file(path: str | None = None) -> str:
@@ -37,7 +48,7 @@ class Encoder:
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a text; strings of special tokens in it are ordinary text."""
-        return np.array(self.encoding.encode_ordinary(text), ID_TYPE)
+        return np.concatenate([np.array(self.encoding.encode_ordinary(t), ID_TYPE) for t in without_long_spaces(text)])
 
 
 @lru_cache(maxsize=2)

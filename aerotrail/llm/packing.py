@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerotrail.llm.common import with_text_ids
 from aerotrail.llm.encoding import encoder, shared_vocabulary
 
 ROW_TOKENS = 2048
@@ -88,8 +89,8 @@ def pack_tokens(
     ``row_tokens`` little-endian 32-bit token ids, padded with zeros; the rows of
     a part in order are its matrix. ``cumulative_lengths``: 0 and where each
     piece ends. ``doc_ids``, ``doc_offsets``: each piece's document and its first
-    token's position in it. Positions start again at 0 with every piece
-    (``position_ids``). A null or empty text is an end-of-text token alone.
+    token's position in it. ``position_ids``: the tokens' positions, which start
+    again at 0 with every piece. A null or empty text is an end-of-text token alone.
     """
     sent = shared_vocabulary(docs.sparkSession, vocabulary)
 
@@ -124,19 +125,19 @@ def pack_tokens(
             for doc, t in zip(batch["doc_id"].tolist(), batch["text"].fillna(""), strict=True):
                 tokens = np.concatenate([coder.encode(t), end])
                 for at in range(0, len(tokens), row_tokens):
-                    pieces.append((None if doc != doc else doc, at, tokens[at : at + row_tokens]))
+                    pieces.append((doc, at, tokens[at : at + row_tokens]))
                 held += len(tokens)
                 if held >= row_tokens * batch_rows:
                     yield from flush()
         if pieces:
             yield from flush()
 
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
-    kind = dict(rows.dtypes)["doc_id"]
-    return rows.mapInPandas(
+    rows, kind = with_text_ids(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text")), "doc_id")
+    packed_rows = rows.mapInPandas(
         pack,
-        f"part int, row int, ids binary, cumulative_lengths array<int>, doc_ids array<{kind}>, doc_offsets array<long>",
+        "part int, row int, ids binary, cumulative_lengths array<int>, doc_ids array<string>, doc_offsets array<long>",
     )
+    return packed_rows.withColumn("doc_ids", F.col("doc_ids").cast(f"array<{kind}>")).withColumn("position_ids", position_ids())
 
 
 def position_ids(cumulative_lengths: str = "cumulative_lengths") -> F.Column:

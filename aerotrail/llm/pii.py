@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerotrail.llm.common import send_library
+from aerotrail.llm.common import send_library, with_text_ids
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -234,8 +234,9 @@ def personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
 
     span = "array<struct<kind: string, start: int, end: int>>"
     send_library(docs.sparkSession)
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
-    return rows.mapInPandas(scan, f"doc_id {dict(rows.dtypes)['doc_id']}, plain {span}, found {span}")
+    rows, kind = with_text_ids(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text")), "doc_id")
+    found = rows.mapInPandas(scan, f"doc_id string, plain {span}, found {span}")
+    return found.withColumn("doc_id", F.col("doc_id").cast(kind))
 
 
 def span_list(spans: str) -> F.Column:

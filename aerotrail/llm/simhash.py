@@ -21,10 +21,10 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerotrail.llm.common import merge_linked, send_library, stored, whole_groups
+from aerotrail.llm.common import fresh_name, merge_linked, send_library, stored, whole_groups
 from aerotrail.operators.components import connected_components
 
 SEED = 42
@@ -53,14 +53,13 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
 def fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3) -> DataFrame:
     """``doc_id`` and ``fingerprint``, as a signed long, for every row."""
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("long")
+    def scan(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            values = np.array([fingerprint(t, shingle) for t in batch["text"]], np.uint64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": values.view(np.int64)})
+            yield pd.Series(np.array([fingerprint(t, shingle) for t in batch], np.uint64).view(np.int64))
 
     send_library(docs.sparkSession)
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
-    return rows.mapInPandas(scan, f"doc_id {dict(rows.dtypes)['doc_id']}, fingerprint long")
+    return docs.select(F.col(doc_id).alias("doc_id"), scan(F.col(text).cast("string")).alias("fingerprint"))
 
 
 def segment_bounds(bits: int) -> list[int]:
@@ -164,7 +163,16 @@ def simhash_digest(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame, shingle: int = 3, bits: int = 3) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group; rows without an id stay."""
-    groups = simhash_groups(docs, shingle=shingle, bits=bits)
-    others = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One document of every near-duplicate group, with its columns as they were.
+
+    It is the one with the smallest id, null last, and then the smallest hash of
+    its text. Of rows that repeat both id and text one stays; rows that share
+    only their id are judged each by its own text.
+    """
+    key = fresh_name("row_key", docs.columns)
+    keyed = docs.withColumn(key, F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.xxhash64(F.col("text").cast("string"))))
+    groups = simhash_groups(keyed, doc_id=key, shingle=shingle, bits=bits)
+    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias(key)).distinct()
+    place = fresh_name("place", docs.columns)
+    repeats = Window.partitionBy(key).orderBy(F.lit(0))
+    return keyed.join(first, key, "left_semi").withColumn(place, F.row_number().over(repeats)).where(F.col(place) == 1).select(*docs.columns)

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerotrail.llm.common import with_text_ids
 from aerotrail.llm.encoding import encoder, shared_vocabulary
 
 
@@ -64,5 +65,6 @@ def count_section_tokens(
                 counts.append(np.bincount(found, minlength=len(ends)))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_tokens": totals, "section_tokens": counts})
 
-    rows = docs.select(F.col(doc_id).alias("doc_id"), fields.alias("fields"))
-    return rows.mapInPandas(count, f"doc_id {dict(rows.dtypes)['doc_id']}, n_tokens long, section_tokens array<long>")
+    rows, kind = with_text_ids(docs.select(F.col(doc_id).alias("doc_id"), fields.alias("fields")), "doc_id")
+    counted = rows.mapInPandas(count, "doc_id string, n_tokens long, section_tokens array<long>")
+    return counted.withColumn("doc_id", F.col("doc_id").cast(kind))
