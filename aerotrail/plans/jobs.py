@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerotrail import schemas
-from aerotrail.plans import activity, approx, companions, itineraries, passengers, quality, reports, routes
+from aerotrail.plans import activity, approx, arrivals, companions, exposure, itineraries, passengers, quality, reports, routes
 from aerotrail.session import work_area
 from aerotrail.sources import exports
+from aerotrail.sources.versions import replace_table
 from aerotrail.sources.tables import (
     read_export_lines,
     read_flight_log,
@@ -165,6 +166,10 @@ def approx_distinct_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return companions.approx_distinct_pairs(_log(spark, tables_dir))
 
 
+def exposure_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exposure.exposure_trace(_log(spark, tables_dir))
+
+
 # --- itineraries ------------------------------------------------------------
 
 def country_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -280,6 +285,15 @@ def quarantine_log_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean.unionByName(held)
 
 
+def repair_flight_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the repaired log as a table of its own, then reads it back."""
+    return replace_table(quality.repair_flight_log(_log(spark, tables_dir)), work_area(spark, "repaired_log"))
+
+
+def monthly_figures_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return arrivals.monthly_figures_as_known(_log(spark, tables_dir))
+
+
 def log_to_dated_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the year/month-partitioned table, then reads it back."""
     path = work_area(spark, "dated_log")
@@ -309,11 +323,22 @@ def passenger_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def passenger_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the merged passenger table, then reads it back."""
-    path = work_area(spark, "passengers_merged")
-    passengers.write_passenger_merge(
-        read_passengers(spark, tables_dir), read_passenger_updates(spark, tables_dir), path
+    return passengers.write_passenger_merge(
+        read_passengers(spark, tables_dir), read_passenger_updates(spark, tables_dir), work_area(spark, "passengers_merged")
+    )
+
+
+def erase_deleted_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the log without deleted passengers, then reads it back."""
+    return passengers.write_erased_log(
+        _log(spark, tables_dir), read_passenger_updates(spark, tables_dir), work_area(spark, "erased_log")
+    )
+
+
+def records_with_names_then(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return passengers.records_with_names_then(
+        _log(spark, tables_dir), read_passengers(spark, tables_dir), read_passenger_updates(spark, tables_dir)
     )
-    return spark.read.parquet(path)
 
 
 def passengers_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -157,3 +157,36 @@ def duplicate_passenger_ids(passengers: DataFrame) -> DataFrame:
         .agg(F.sum("c").alias("copies"), F.count(F.lit(1)).alias("names"))
         .where(F.col("copies") > 1)
     )
+
+
+def repair_flight_log(flights: DataFrame) -> DataFrame:
+    """One row per record with countries and day repaired from the records of its flight number.
+
+    A flight number serves one route: its most frequent country text stands for all
+    its records, the first in code point order on ties. A record without a good
+    date takes the one its flight number carries, if there is exactly one. Records
+    without a flight number keep what they have. Counts are merged before they are
+    shuffled, so a busy flight number costs no more than a quiet one.
+    """
+    rows = dedup_flight_log(flights)
+    good = F.when(date_class("date") == "valid", flight_day("date"))
+    numbered = rows.where(F.col("flightId").isNotNull())
+
+    def usual(column: str) -> DataFrame:
+        counts = numbered.where(F.col(column).isNotNull()).groupBy("flightId", column).agg(F.count(F.lit(1)).alias("n"))
+        most = F.min(F.struct((-F.col("n")).alias("n"), F.col(column).alias("text")))
+        return counts.groupBy("flightId").agg(most.alias("m")).select("flightId", F.col("m.text").alias(f"usual_{column}"))
+
+    days = numbered.select("flightId", good.alias("day")).groupBy("flightId").agg(F.min("day").alias("low"), F.max("day").alias("high"))
+    only_day = days.where(F.col("low") == F.col("high")).select("flightId", F.col("low").alias("only_day"))
+    route = usual("from").join(usual("to"), "flightId", "full").join(only_day, "flightId", "full")
+    kept = F.col("flightId").isNull()
+    return rows.join(route, "flightId", "left").select(
+        "seq",
+        "passengerId",
+        "flightId",
+        F.when(kept, F.col("from")).otherwise(F.col("usual_from")).alias("from"),
+        F.when(kept, F.col("to")).otherwise(F.col("usual_to")).alias("to"),
+        F.coalesce(good, "only_day").alias("day"),
+        "received_at",
+    )
