@@ -184,12 +184,12 @@ def frequent_flyers(flights: DataFrame, passengers: DataFrame, k: int = 100) ->
     The cut comes before the name match, as the report defines it: a kept
     passenger without a name row (the null group always) yields nothing and
     is not replaced, and one with several name rows yields one row each. Ties
-    at the cut keep the smaller ids. The cut is a bounded top-k
+    at the cut keep the smaller ids, null first. The cut is a bounded top-k
     (TakeOrderedAndProject), and its k rows are broadcast to the name scan.
     """
     top = (
         passenger_flight_counts(flights)
-        .orderBy(F.col("flights").desc(), F.col("passengerId").asc_nulls_last())
+        .orderBy(F.col("flights").desc(), F.col("passengerId").asc_nulls_first())
         .limit(k)
     )
     named = passengers.join(F.broadcast(top), "passengerId", "inner")

@@ -396,3 +396,8 @@ def report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         start="2022-01-01",
         end="2022-12-31",
     )
+
+
+def export_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the five reports on the folder's export lines into a fresh output folder."""
+    return reports.run_export_reports(read_export_lines(spark, tables_dir), work_area(spark, "export-reports"))

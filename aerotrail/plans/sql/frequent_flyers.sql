@@ -3,7 +3,7 @@ WITH counts AS (
   SELECT passengerId, count(flightId) AS flights FROM flight_log GROUP BY passengerId
 ),
 top AS (
-  SELECT * FROM counts ORDER BY flights DESC, passengerId ASC NULLS LAST LIMIT 100
+  SELECT * FROM counts ORDER BY flights DESC, passengerId ASC NULLS FIRST LIMIT 100
 )
 SELECT t.passengerId AS Passenger_ID, CAST(t.flights AS BIGINT) AS Number_of_Flights,
        p.firstName AS First_name, p.lastName AS Last_name
