@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -36,9 +36,11 @@ from aerotrail.llm.common import send_library
 
 TOKEN = re.compile(
     r"<!--(?:.*?-->|.*\Z)|<!\[CDATA\[(?P<cdata>.*?)(?:\]\]>|\Z)|<[!?][^>]*>?"
-    r"|<(?P<close>/)?(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>",
+    # a quote opens a value right after an equals sign only; elsewhere it is a character like any other
+    r"|<(?P<close>/)?(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>[^>=]*+(?:=\s*+(?:\"[^\"]*\"|'[^']*')?+[^>=]*+)*+)>",
     re.DOTALL,
 )
+UNFINISHED = re.compile(r"<[a-zA-Z/!?]")  # after a page's last ">", up to its end
 ATTRIBUTE = re.compile(r"""(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.IGNORECASE)
 
 # Elements by how HTML treats them.
@@ -62,7 +64,7 @@ SCOPES = {"ul", "ol", "dl", "table", "article", "section", "div", "main", "body"
 
 # Parts of a page that are not its article, by tag, by ARIA role, and by class and id names.
 OTHER_TAGS = {
-    "head", "nav", "aside", "footer", "form", "button", "select", "menu", "dialog", "svg", "canvas", "audio", "video",
+    "head", "nav", "aside", "footer", "button", "select", "menu", "dialog", "svg", "canvas", "audio", "video",
     "object", "applet", "map",
 } | RAW
 OTHER_ROLES = {
@@ -102,8 +104,8 @@ ARTICLE_TEXT, NAMED_OTHER, OTHER = range(3)  # NAMED_OTHER: by class or id alone
 
 @dataclass
 class Block:
-    path: str
-    container: str
+    path: int
+    container: int
     in_article: bool
     holder: Open
     parts: list[str] = field(default_factory=list)
@@ -113,13 +115,14 @@ class Block:
 @dataclass
 class Open:
     tag: str
-    path: str
+    path: int  # a number for the tags from the root to here
     other: int  # ARTICLE_TEXT, NAMED_OTHER or OTHER
     in_article: bool
     linked: bool
     parent: Open | None = None
     article: Open | None = None  # the outermost article element around it, or else the main element
     doubtful: bool = False  # an article in a part whose name speaks against it
+    form: Open | None = None  # the outermost form around it
     whole: bool = True  # false for a main element with articles in it, which also holds what is not theirs
 
 
@@ -161,10 +164,18 @@ def _is_other(tag: str, attributes: str, in_article: bool) -> int:
 
 def text_blocks(page: str) -> list[Block]:
     """The page's text blocks in order, without those of parts that are not the article."""
-    stack = [Open("", "", ARTICLE_TEXT, False, False)]
+    stack = [Open("", 0, ARTICLE_TEXT, False, False)]
+    holders = [stack[0]]  # for each of the stack, the innermost element at or around it that isn't inline
+    paths: dict[tuple[int, str], int] = {}
+    above = [0]  # the path around each path
+    opened_tags: Counter[str] = Counter()
     blocks: list[Block] = []
     current: Block | None = None
-    at, end = 0, len(page)
+    at, end, last = 0, len(page), page.rfind(">") + 1
+
+    def close(depth: int) -> None:
+        opened_tags.subtract(o.tag for o in stack[depth:])
+        del stack[depth:], holders[depth:]
 
     def add(text: str) -> None:
         nonlocal current
@@ -174,16 +185,17 @@ def text_blocks(page: str) -> list[Block]:
         if current is None:
             if not text.strip():
                 return
-            holder = next(o for o in reversed(stack) if o.tag not in INLINE)
-            current = Block(holder.path, holder.path.rpartition("/")[0], top.in_article, holder)
+            holder = holders[-1]
+            current = Block(holder.path, above[holder.path], top.in_article, holder)
             blocks.append(current)
         current.parts.append(text)
         current.plain |= not top.linked and not text.isspace()
 
     while at < end:
-        found = TOKEN.search(page, at)
+        found = TOKEN.search(page, at, last) if at < last else None
         if found is None:
-            add(html.unescape(page[at:]))
+            unfinished = UNFINISHED.search(page, max(at, last))
+            add(html.unescape(page[at : unfinished.start() if unfinished else end]))
             break
         if found.start() > at:
             add(html.unescape(page[at : found.start()]))
@@ -200,17 +212,17 @@ def text_blocks(page: str) -> list[Block]:
         if tag not in INLINE:
             current = None
         if found["close"]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
-            if depth and not (tag in INLINE and any(o.tag not in INLINE for o in stack[depth + 1 :])):
-                del stack[depth:]
+            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0) if opened_tags[tag] else 0
+            if depth and not (tag in INLINE and holders[-1] is not holders[depth]):
+                close(depth)
             continue
         if tag in VOID:
             continue
         if tag in CLOSES_PARAGRAPH or tag in SIBLINGS:
             ends = {"p"} if tag in CLOSES_PARAGRAPH else SIBLINGS[tag]
-            for i in range(len(stack) - 1, 0, -1):
+            for i in range(len(stack) - 1, 0, -1) if any(opened_tags[t] for t in ends) else ():
                 if stack[i].tag in ends:
-                    del stack[i:]
+                    close(i)
                 elif stack[i].tag in SCOPES:
                     break
         top = stack[-1]
@@ -218,15 +230,22 @@ def text_blocks(page: str) -> list[Block]:
         clears = tag in ARTICLES and top.other == NAMED_OTHER
         other = ARTICLE_TEXT if clears else max(top.other, _is_other(tag, found["attributes"], top.in_article))
         if tag in RAW:
-            close = re.compile(rf"</{re.escape(tag)}\b[^>]*>?", re.IGNORECASE).search(page, at)
-            at = close.end() if close else end
+            closing = re.compile(rf"</{re.escape(tag)}\b[^>]*>?", re.IGNORECASE).search(page, at)
+            at = closing.end() if closing else end
             continue
-        opened = Open(tag, f"{top.path}/{tag}", other, inside, top.linked or tag == "a", top, top.article, top.doubtful or clears)
+        path = paths.setdefault((top.path, tag), len(above))
+        if path == len(above):
+            above.append(top.path)
+        opened = Open(tag, path, other, inside, top.linked or tag == "a", top, top.article, top.doubtful or clears, top.form)
+        if tag == "form" and not top.form:
+            opened.form = opened
         if tag in ARTICLES and not (top.article and (top.article.tag == "article" or tag == "main")):
             if top.article:
                 top.article.whole = False
             opened.article = opened
         stack.append(opened)
+        holders.append(holders[-1] if tag in INLINE else opened)
+        opened_tags[tag] += 1
     return blocks
 
 
@@ -252,10 +271,21 @@ def _belonging(blocks: list[Block], kept: np.ndarray, strong: np.ndarray) -> lis
     return [bool(k) or belongs(i) for i, k in enumerate(kept)]
 
 
+def _around_forms(blocks: list[tuple[Block, str]]) -> list[tuple[Block, str]]:
+    """The blocks without those of forms, but for a form that is the page: it holds most text, in paragraphs."""
+    sizes: Counter[int] = Counter()
+    paragraphs: Counter[int] = Counter()
+    for b, text in blocks:
+        sizes[id(b.holder.form)] += len(text)
+        paragraphs[id(b.holder.form)] += b.plain and (b.holder.tag == "p" or b.in_article)
+    pages = {f for f, size in sizes.items() if 2 * size > sizes.total() and paragraphs[f] > 1}
+    return [(b, text) for b, text in blocks if b.holder.form is None or id(b.holder.form) in pages]
+
+
 def main_text(page: str) -> str:
     """The article's blocks, white space joined, one line each; empty if the page has no text."""
     blocks = [(b, " ".join("".join(b.parts).split())) for b in text_blocks(page)]
-    blocks = [(b, text) for b, text in blocks if text]
+    blocks = _around_forms([(b, text) for b, text in blocks if text])
     doubtful = sum(len(text) for b, text in blocks if b.holder.doubtful)
     if doubtful and doubtful <= sum(len(text) for b, text in blocks if b.plain and not b.holder.doubtful):
         blocks = [(b, text) for b, text in blocks if not b.holder.doubtful]
@@ -263,16 +293,16 @@ def main_text(page: str) -> str:
         blocks = [(b, text) for b, text in blocks if b.in_article]
     if not blocks:
         return ""
-    sums: dict[str, list[float]] = defaultdict(lambda: [0.0, 0.0])
+    sums: dict[tuple[int, bool], list[float]] = defaultdict(lambda: [0.0, 0.0])
     for b, text in blocks:
         weight = len(text) * (1 + len(MARKS.findall(text))) ** 0.5 if b.plain or b.in_article else 0
-        for path in (b.path, b.container + "/*"):
+        for path in ((b.path, False), (b.container, True)):
             sums[path][0] += weight
             sums[path][1] += 1
     ratio = {path: total / nodes for path, (total, nodes) in sums.items()}
-    own = np.array([ratio[b.path] for b, _ in blocks])
+    own = np.array([ratio[b.path, False] for b, _ in blocks])
     around = np.convolve(own, SMOOTHING)[2:-2] / np.convolve(np.ones(len(own)), SMOOTHING)[2:-2]
-    fused = np.maximum(around, [ratio[b.container + "/*"] for b, _ in blocks])
+    fused = np.maximum(around, [ratio[b.container, True] for b, _ in blocks])
     least = THRESHOLD * fused.max()
     usable = np.array([b.plain or b.in_article for b, _ in blocks])
     keep = usable & _belonging([b for b, _ in blocks], usable & (fused >= least), usable & (own >= least))

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -297,3 +298,30 @@ def test_section_tokens_add_up_and_boundaries_follow_the_rule(spark, odd, empty)
     fields = token_counts.count_section_tokens(odd, ["lang", "text"]).collect()
     assert all(len(r.section_tokens) == 2 and sum(r.section_tokens) == r.n_tokens for r in fields)
     assert token_counts.count_section_tokens(empty).count() == 0
+
+
+PARAGRAPHS = ["First sentence, with words. Another one here.", "Second paragraph, with words. More.", "Third paragraph, also long. Yes."]
+
+
+@pytest.mark.parametrize("tag", ["<p title=Bob's>", '<p class="a"">', "<p data-x='a>b' title=\"it's\">", "<p a = \"x\" b=c'd>"])
+def test_quotes_in_tags_lose_no_text(tag):
+    page = f"<body><article>{''.join(tag + p + '</p>' for p in PARAGRAPHS)}</article></body>"
+    assert page_text.main_text(page) == "\n".join(PARAGRAPHS)
+
+
+def test_a_form_around_the_page_is_the_page():
+    article = "".join(f"<p>{p}</p>" for p in PARAGRAPHS)
+    fields = "<nav><a href=/>Home</a></nav><input><select><option>One</select><button>Go</button>"
+    assert page_text.main_text(f"<body><form>{fields}<div>{article}</div></form></body>") == "\n".join(PARAGRAPHS)
+    assert page_text.main_text(f"<body><div>{article}</div><form><p>Leave a reply.</p>{fields}</form></body>") == "\n".join(PARAGRAPHS)
+    assert page_text.main_text("<body><form><p>Please log in, now.</p><label>Name</label></form></body>") == ""
+
+
+@pytest.mark.parametrize("part", ["<a ", "<font>", '<a b="', "</b>", "<!--", "<font><p>x</p>", "<p><font>x"])
+def test_broken_pages_take_time_in_proportion(part):
+    def seconds(n):
+        start = time.process_time()
+        page_text.main_text("<p>Some text.</p>" + part * n + "x")
+        return time.process_time() - start
+
+    assert seconds(40_000) < 0.5 + 20 * seconds(5000)
