@@ -1,29 +1,34 @@
 """URL verdicts by rules, and by trust that spreads over the link graph where no rule fits.
 
 Hosts whose pages the rules allow seed trust, hosts whose pages they block seed
-distrust, each by the share of its pages. Trust spreads along links: a trusted
-host shares it among those it links to, who are trusted a little. Distrust
-spreads against the links: a host is as suspect as the hosts it links to are on
-average, however many others link to them. Links never lower a score below what
-the host's own pages give it. A host is blocked if its distrust reaches a
-threshold and exceeds its trust.
+distrust, each by the share of its pages. Both spread as personalised PageRank,
+in which a surfer follows links with probability DAMPING and otherwise restarts:
+
+* Trust runs along the links from surfers who start at trusted hosts. A host's
+  trust is how often they are there, up to once a surfer.
+* Distrust runs against the links. A host's distrust is how likely a surfer who
+  starts there ends at a blocked page, so it doesn't matter how many other hosts
+  link to the same blocked ones.
+
+Links never lower distrust below what the host's own pages give it. A host is
+blocked if its distrust reaches a threshold and exceeds its trust.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerotrail.llm.common import stored
 
-DAMPING = 0.5
-STEPS = 12
+DAMPING = 0.7
+STEPS = 28  # leaves an error under DAMPING ** STEPS, 0.00005
+STORED_STEPS = 7  # between written scores
 BLOCK_FROM = 0.5
-LINK = r"""<[aA][\s/][^>]*?\b[hH][rR][eE][fF]\s*=\s*["']?\s*((?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//[^\s"'<>]+)"""
+LINK = r"""<[aA][\s/][^<>]*?\b[hH][rR][eE][fF]\s*=\s*["']?\s*((?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//[^\s"'<>]+)"""
 
 
 @dataclass(frozen=True)
@@ -92,26 +97,32 @@ def spread(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, steps:
     """``kind`` (trust or distrust), ``host`` and ``score``, from 0 to 1.
 
     ``seeds`` has ``kind``, ``host`` and ``seed``, ``links`` has ``src``, ``dst``
-    and ``links``. What a link passes on is its share of the source's links. Each
-    step passes on ``damping`` of it; only the last link of distrust passes all, so
-    that a host with half its links to blocked hosts has a distrust of a half.
+    and ``links``. A surfer takes each of a host's links as often as the host has
+    it. One who would start from a trusted host without links goes no further, one
+    who looks for blocked pages stays at such a host.
     """
-    out = Window.partitionBy("src")
-    shares = links.select("src", "dst", (F.col("links") / F.sum("links").over(out)).alias("share"))
+    if links.isEmpty():
+        return seeds.select("kind", "host", F.col("seed").alias("score"))
+    linking = links.groupBy("src").agg(F.sum("links").alias("all_links"))
+    shares = links.join(linking, "src").select("src", "dst", (damping * F.col("links") / F.col("all_links")).alias("share"))
     along = shares.select(F.lit("trust").alias("kind"), F.col("src").alias("host"), F.col("dst").alias("to"), "share")
     against = shares.select(F.lit("distrust"), "dst", "src", "share")
     edges = stored(along.union(against), "host-shares")
-    own = seeds.select("kind", "host", "seed", F.lit(0.0).alias("gain"))
-
-    def step(scores: DataFrame, passed: Column) -> DataFrame:
-        gain = (F.col("share") * F.col("score")).alias("gain")
-        moved = edges.join(scores, ["kind", "host"]).select("kind", F.col("to").alias("host"), F.lit(0.0).alias("seed"), gain)
-        sums = moved.union(own).groupBy("kind", "host").agg(F.max("seed").alias("seed"), F.sum("gain").alias("gain"))
-        gained = passed * F.least(F.round("gain", 12), F.lit(1.0))  # six sixths are a whole
-        return sums.select("kind", "host", F.greatest("seed", gained).alias("score"))
+    restarts = F.when((F.col("kind") == "distrust") & F.col("all_links").isNotNull(), 1 - damping).otherwise(1.0)
+    own = stored(
+        seeds.join(linking.withColumnRenamed("src", "host"), "host", "left").select("kind", "host", (restarts * F.col("seed")).alias("part")),
+        "host-restarts",
+    )
 
-    last = F.when(F.col("kind") == "distrust", 1.0).otherwise(damping)
-    return reduce(step, [F.lit(damping)] * (steps - 1) + [last], seeds.select("kind", "host", F.col("seed").alias("score")))
+    scores = own.withColumnRenamed("part", "score")
+    for step in range(1, steps + 1):
+        moved = edges.join(scores, ["kind", "host"]).select("kind", F.col("to").alias("host"), (F.col("share") * F.col("score")).alias("part"))
+        scores = moved.union(own).groupBy("kind", "host").agg(F.sum("part").alias("score"))
+        if step % STORED_STEPS == 0:
+            scores = stored(scores, "host-steps")
+    found = scores.join(seeds, ["kind", "host"], "left")
+    seeded = F.when(F.col("kind") == "distrust", F.coalesce("seed", F.lit(0.0))).otherwise(0.0)
+    return found.select("kind", "host", F.least(F.greatest("score", seeded), F.lit(1.0)).alias("score"))
 
 
 def judge_urls(

@@ -40,7 +40,6 @@ TOKEN = re.compile(
     r"|<(?P<close>/)?(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>[^>=]*+(?:=\s*+(?:\"[^\"]*\"|'[^']*')?+[^>=]*+)*+)>",
     re.DOTALL,
 )
-UNFINISHED = re.compile(r"<[a-zA-Z/!?]")  # after a page's last ">", up to its end
 ATTRIBUTE = re.compile(r"""(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.IGNORECASE)
 
 # Elements by how HTML treats them.
@@ -194,8 +193,8 @@ def text_blocks(page: str) -> list[Block]:
     while at < end:
         found = TOKEN.search(page, at, last) if at < last else None
         if found is None:
-            unfinished = UNFINISHED.search(page, max(at, last))
-            add(html.unescape(page[at : unfinished.start() if unfinished else end]))
+            comment = page.find("<!--", at)
+            add(html.unescape(page[at : comment if comment >= 0 else end]))
             break
         if found.start() > at:
             add(html.unescape(page[at : found.start()]))

@@ -325,3 +325,28 @@ def test_broken_pages_take_time_in_proportion(part):
         return time.process_time() - start
 
     assert seconds(40_000) < 0.5 + 20 * seconds(5000)
+
+
+def test_trust_and_distrust_equal_dense_page_ranks(spark):
+    rng = np.random.default_rng(6)
+    n, d = 25, host_trust.DAMPING
+    counts = rng.integers(0, 4, (n, n)) * (rng.random((n, n)) < 0.15)
+    np.fill_diagonal(counts, 0)
+    counts[:4] = 0  # hosts without links
+    follow = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    seed = {k: np.where(rng.random(n) < 0.3, rng.random(n).round(2), 0) for k in ("trust", "distrust")}
+    restarts = np.where(counts.any(axis=1), 1 - d, 1)
+    want = {
+        "trust": np.minimum(np.linalg.solve(np.eye(n) - d * follow.T, seed["trust"]), 1),
+        "distrust": np.maximum(np.linalg.solve(np.eye(n) - d * follow, restarts * seed["distrust"]), seed["distrust"]),
+    }
+    seeds = spark.createDataFrame([(k, f"h{i}", float(v[i])) for k, v in seed.items() for i in range(n) if v[i]], "kind string, host string, seed double")
+    links = spark.createDataFrame([(f"h{i}", f"h{j}", int(counts[i, j])) for i, j in zip(*np.nonzero(counts), strict=True)], "src string, dst string, links long")
+    got = {(r.kind, r.host): r.score for r in host_trust.spread(seeds, links).collect()}
+    for kind, scores in want.items():
+        assert max(abs(got.get((kind, f"h{i}"), 0) - scores[i]) for i in range(n)) < 1e-3
+
+
+def test_pages_of_unclosed_links_are_read_in_time(spark):
+    pages = spark.createDataFrame([(1, "http://a.net/", "<a " * 300_000), (2, "http://b.net/", "<a href='http://c.net/'>")], "page_id long, url string, html string")
+    assert host_trust.judge_urls(pages).count() == 2
