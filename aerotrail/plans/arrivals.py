@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,11 @@ from aerotrail.functions.dates import flight_day, utc_date
 from aerotrail.plans.quality import dedup_flight_log
 
 
+def last_month(flights: DataFrame) -> dt.date | None:
+    """The first day of the month in which the log's latest record arrived."""
+    return flights.agg(F.trunc(utc_date(F.max("received_at")), "month")).first()[0]
+
+
 def monthly_figures_as_known(flights: DataFrame) -> DataFrame:
     """Each month's records and distinct flights as known at every month end since.
 
@@ -17,9 +24,7 @@ def monthly_figures_as_known(flights: DataFrame) -> DataFrame:
     before the running totals.
     """
     days = F.to_date(F.date_trunc("month", flight_day("date")))
-    arrived = flights.select("flightId", "date", "seq", utc_date("received_at").alias("arrived"))
-    latest = F.to_date(F.date_trunc("month", F.max("arrived")))
-    end = arrived.agg(latest.alias("end"))  # one row
+    end = F.lit(last_month(flights)).cast("date")
     records = (
         dedup_flight_log(flights)
         .where(F.col("flightId").isNotNull())
@@ -41,8 +46,8 @@ def monthly_figures_as_known(flights: DataFrame) -> DataFrame:
     grid = (
         counted.select("of")
         .distinct()
-        .join(F.broadcast(end), F.col("of") <= F.col("end"))
-        .select("of", F.explode(F.sequence("of", "end", F.expr("interval 1 month"))).alias("known"))
+        .where(F.col("of") <= end)
+        .select("of", F.explode(F.sequence(F.col("of"), end, F.expr("interval 1 month"))).alias("known"))
     )
     so_far = Window.partitionBy("of").orderBy("known")
 

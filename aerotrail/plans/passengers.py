@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerotrail.functions.dates import utc_date
+from aerotrail.plans.arrivals import last_month
 from aerotrail.plans.quality import dedup_flight_log
 from aerotrail.sources.versions import replace_table
 
@@ -113,12 +114,12 @@ def records_with_names_then(flights: DataFrame, passengers: DataFrame, updates:
     records = dedup_flight_log(flights).select("seq", "passengerId", "flightId", "received_at")
     month = F.date_trunc("month", utc_date("received_at")).cast("date")
     records = records.withColumn("at", F.unix_micros("received_at")).withColumn("month", month)
-    last_month = records.agg(F.max("month").alias("last_month"))  # one row
+    latest = F.lit(last_month(flights)).cast("date")
     changes = passenger_change_history(updates)
     start = F.date_trunc("month", utc_date("valid_from")).cast("date")
-    end = F.least(F.coalesce(F.date_trunc("month", utc_date("valid_to")).cast("date"), F.col("last_month")), F.col("last_month"))
+    end = F.least(F.date_trunc("month", utc_date("valid_to")).cast("date"), latest)
     spans = (
-        changes.join(F.broadcast(last_month), start <= F.col("last_month"))
+        changes.where(start <= latest)
         .select(
             "passengerId",
             F.explode(F.sequence(start, end, F.expr("interval 1 month"))).alias("month"),
