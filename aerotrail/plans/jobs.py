@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerotrail import schemas
-from aerotrail.plans import activity, approx, arrivals, companions, exposure, itineraries, passengers, quality, reports, routes
+from aerotrail.plans import activity, approx, arrivals, companions, exposure, itineraries, loyalty, passengers, quality, reports, routes
 from aerotrail.session import work_area
 from aerotrail.sources import exports
 from aerotrail.sources.versions import replace_table
@@ -200,6 +200,22 @@ def longest_run_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
     return itineraries.longest_run_normalized(_log(spark, tables_dir))
 
 
+def journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return itineraries.journeys(_log(spark, tables_dir))
+
+
+# --- passengers over several months -------------------------------------------
+
+def passengers_over_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores the month summary in the session's work area and answers from it."""
+    stored = replace_table(loyalty.month_summary(_log(spark, tables_dir)), work_area(spark, "month-summary"))
+    return loyalty.passengers_over_months(stored)
+
+
+def returning_flyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loyalty.returning_flyers(_log(spark, tables_dir))
+
+
 # --- routes and countries ---------------------------------------------------
 
 def route_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
