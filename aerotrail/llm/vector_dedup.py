@@ -26,7 +26,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerotrail.llm.common import merge_linked, send_library, stored, whole_groups
@@ -36,6 +36,7 @@ PASSES = 12
 KEY_BITS = 48
 NEIGHBOURS = 128
 BLOCK = 2048
+EDGE_RUN = 4096  # vectors at partition edges that one task compares
 RECALL = 0.995  # of pairs at just the least cosine
 PROBES = 400
 MOST_PASSES = 96  # from here on a wider window finds more than further passes
@@ -149,6 +150,22 @@ def _windows(batches: Iterator[pd.DataFrame], least: float, neighbours: int) ->
         tail = rows.tail(neighbours)
 
 
+def _in_runs(edges: DataFrame, neighbours: int) -> DataFrame:
+    """Edge rows in the order of their pass, cut into runs that tasks share out.
+
+    Each run also begins with the last ``neighbours`` rows of the run before it,
+    so the cuts separate no two rows that the window would compare.
+    """
+    length = max(EDGE_RUN, 2 * neighbours)
+    so_far = Window.partitionBy("pass").orderBy("part")  # a row per task
+    sizes = edges.groupBy("pass", "part").agg(F.count(F.lit(1)).alias("rows"))
+    starts = sizes.select("pass", "part", (F.sum("rows").over(so_far) - F.col("rows")).alias("start"))
+    rank, run = F.col("start") + F.col("place"), F.floor(F.col("rank") / length)
+    runs = F.when(F.col("rank") % length >= length - neighbours, F.array(run, run + 1)).otherwise(F.array(run))
+    dealt = edges.join(starts, ["pass", "part"]).withColumn("rank", rank).withColumn("run", F.explode(runs))
+    return dealt.repartition("pass", "run").sortWithinPartitions("pass", "run", "rank")
+
+
 def pass_links(vectors: DataFrame, keys: list[str], least: float, neighbours: int) -> DataFrame:
     """Links found by a pass for each key: each vector to the first of its set within the task.
 
@@ -176,7 +193,8 @@ def pass_links(vectors: DataFrame, keys: list[str], least: float, neighbours: in
                 yield links.assign(**{"pass": -1, "node": -1, "vector": None, "place": -1, "part": part})
             last = rows.tail(neighbours)
         if last is not None:
-            yield edge(last[last["place"] >= neighbours])
+            rest = edge(last[last["place"] >= neighbours])
+            yield rest.assign(place=neighbours + np.arange(len(rest)))  # edge rows are numbered without gaps
 
     def one_pass(i: int, key: str) -> DataFrame:
         rows = vectors.select(F.lit(i).alias("pass"), "node", "vector", key)
@@ -184,7 +202,7 @@ def pass_links(vectors: DataFrame, keys: list[str], least: float, neighbours: in
         return ordered.mapInPandas(compare, "src long, dst long, pass int, part int, place long, node long, vector array<double>")
 
     found = stored(reduce(DataFrame.union, (one_pass(i, key) for i, key in enumerate(keys))), "vector-links")
-    edges = found.where("vector is not null").repartition("pass").sortWithinPartitions("pass", "part", "place")
+    edges = _in_runs(found.where("vector is not null"), neighbours)
     across = edges.select("node", "vector").mapInPandas(lambda b: _windows(b, least, neighbours), "src long, dst long")
     return found.where("vector is null").select("src", "dst").union(across)
 

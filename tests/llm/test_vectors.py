@@ -42,6 +42,20 @@ def test_crowded_vectors_and_partition_edges_lose_no_pairs(spark):
     assert got["n_links"].sum() >= 0.99 * near.sum() > 1000
 
 
+def test_edge_rows_are_shared_out_without_parting_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "EDGE_RUN", 20)
+    sizes = {(0, 0): 14, (0, 1): 1, (0, 3): 30, (0, 4): 14, (1, 0): 5}  # part 2 of the first pass is empty
+    rows = [(p, part, place, 100 * part + place) for (p, part), n in sizes.items() for place in range(n)]
+    runs = {}
+    for r in vector_dedup._in_runs(spark.createDataFrame(rows, "pass int, part int, place long, node long"), 7).collect():
+        runs.setdefault((r["pass"], r["run"]), []).append(r["node"])
+    assert max(map(len, runs.values())) <= 27
+    order = [node for p, _, _, node in sorted(rows) if p == 0]
+    for i, a in enumerate(order):
+        for b in order[i : i + 8]:
+            assert any(a in nodes and b in nodes for (p, _), nodes in runs.items() if p == 0)
+
+
 def test_no_vectors(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert vector_dedup.vector_groups(empty).count() == 0
