@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerotrail import schemas
-from aerotrail.plans import activity, approx, arrivals, companions, exposure, itineraries, loyalty, passengers, quality, reports, routes
+from aerotrail.plans import activity, approx, arrivals, companions, exposure, itineraries, loyalty, manifests, passengers, quality, reports, routes
 from aerotrail.session import work_area
 from aerotrail.sources import exports
 from aerotrail.sources.versions import replace_table
@@ -204,6 +204,10 @@ def journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return itineraries.journeys(_log(spark, tables_dir))
 
 
+def flight_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return manifests.flight_manifests(_log(spark, tables_dir), read_passengers(spark, tables_dir))
+
+
 # --- passengers over several months -------------------------------------------
 
 def passengers_over_months(spark: SparkSession, tables_dir: str) -> DataFrame:
