@@ -37,6 +37,8 @@ from pyspark.sql import functions as F
 DEFAULT_HOT_ROWS = 20_000
 DEFAULT_MAX_FAN = 256
 DEFAULT_MAX_HOT_KEYS = 1_000
+DEFAULT_HEAVY_ROWS = 100_000
+LIST_TASKS = 8
 
 
 def hot_groups(
@@ -117,3 +119,50 @@ def pair_members(
         .where(apart)
         .drop("_bucket", "_both")
     )
+
+
+def meetings(
+    rows: DataFrame,
+    keys: Sequence[str],
+    member: str = "passengerId",
+    hot_rows: int = DEFAULT_HOT_ROWS,
+    heavy_rows: int = DEFAULT_HEAVY_ROWS,
+    **skew,
+) -> DataFrame:
+    """Every two rows of a group with different members, dealt so that a pair's are in one task.
+
+    The result has the group ``keys``, ``member_1``, ``member_2`` and ``times``, how
+    many row pairs it stands for. Two members always come in the same order, which
+    need not be that of their ids, so grouping by both needs no further shuffle.
+
+    Pairs travel as lists: each row takes along the members after it in its group,
+    which needs a fraction of the room of single pairs. Members with more than
+    ``heavy_rows`` rows come last, so that no task gets all companions of such a
+    member. Groups with more than ``hot_rows`` rows would make long lists;
+    :func:`pair_members` splits them. Both kinds are few, at most one for each
+    such number of rows, and are broadcast.
+    """
+    keys = list(keys)
+    rows = rows.select(*keys, member)
+
+    def larger(by: list[str], limit: int) -> DataFrame:
+        return F.broadcast(rows.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > F.lit(limit)))
+
+    hot, heavy = larger(keys, hot_rows).drop("_rows"), larger([member], heavy_rows)
+    place = F.struct(F.coalesce("_rows", F.lit(0)).alias("rows"), F.col(member).alias("id"))
+    grouped = rows.join(hot, keys, "left_anti").join(heavy, member, "left").groupBy(*keys)
+    placed = grouped.agg(F.sort_array(F.collect_list(place))["id"].alias("_ids"))
+    lists = placed.select(*keys, "_ids", F.posexplode("_ids").alias("_at", "member_1")).select(
+        *keys, "member_1", F.slice("_ids", F.col("_at") + 2, F.size("_ids")).alias("_others"), F.lit(1).cast("long").alias("times")
+    )
+    counted = rows.join(hot, keys, "left_semi").groupBy(*keys, member).agg(F.count(F.lit(1)).alias("n"))
+    counted = counted.join(heavy, member, "left").withColumn("at", F.coalesce("_rows", F.lit(0))).drop("_rows")
+    pairs = pair_members(counted, keys, member, ["n", "at"], hot_rows=hot_rows, **skew)
+    # lists are small but unfold into many pairs to count, so a task should get few
+    tasks = LIST_TASKS * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ends = F.array("member_1", "member_2")
+    ordered = F.when(F.col("at_1") > F.col("at_2"), F.reverse(ends)).otherwise(ends)
+    single = pairs.select(*keys, ordered[0].alias("member_1"), F.array(ordered[1]).alias("_others"), (F.col("n_1") * F.col("n_2")).alias("times"))
+    dealt = lists.where(F.size("_others") > 0).union(single).repartition(tasks, "member_1")
+    met = dealt.select(*keys, "member_1", F.explode("_others").alias("member_2"), "times")
+    return met.where(F.col("member_1") != F.col("member_2"))

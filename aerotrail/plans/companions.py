@@ -18,12 +18,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerotrail.functions.dates import flight_day
 from aerotrail.operators.components import connected_components
-from aerotrail.operators.pairs import pair_members
+from aerotrail.operators.pairs import meetings, pair_members
 from aerotrail.plans.common import day_between, sorted_result
 
 FLIGHT = ["flightId", "date"]
@@ -40,6 +40,10 @@ def by_pair(pairs: DataFrame, first: str = "passenger_1", second: str = "passeng
     return pairs.repartition(first, second)
 
 
+def _smaller_first() -> list[Column]:
+    return [F.least("member_1", "member_2").alias("passenger_1"), F.greatest("member_1", "member_2").alias("passenger_2")]
+
+
 def _known(flights: DataFrame) -> DataFrame:
     return flights.where(
         F.col("passengerId").isNotNull() & F.col("flightId").isNotNull() & F.col("date").isNotNull()
@@ -67,11 +71,8 @@ def co_passengers(flights: DataFrame, **skew) -> DataFrame:
 
 def pair_totals(flights: DataFrame, **skew) -> DataFrame:
     """Joined row pairs per passenger pair over all flights (no threshold)."""
-    return (
-        by_pair(co_passengers(flights, **skew))
-        .groupBy("passenger_1", "passenger_2")
-        .agg(F.sum("joined").alias("together"))
-    )
+    totals = meetings(_known(flights), FLIGHT, **skew).groupBy("member_1", "member_2").agg(F.sum("times").alias("together"))
+    return totals.select(*_smaller_first(), "together")
 
 
 def flights_together(flights: DataFrame, more_than: int = 3, **skew) -> DataFrame:

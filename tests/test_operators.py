@@ -1,14 +1,15 @@
 """The distributed operators against plain-Python models on seeded random data."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from aerotrail.operators.components import connected_components
 from aerotrail.operators.itinerary import longest_runs, numbered_runs, numbered_visits, visit_blocks
-from aerotrail.operators.pairs import pair_members
+from aerotrail.operators.pairs import meetings, pair_members
+from aerotrail.plans import companions
 from aerotrail.operators.sequences import neighbour_in_key
 from tests.helpers import log
 
@@ -146,3 +147,27 @@ def test_pairs_including_a_marked_member(spark, hot_rows):
     got = sorted((r.g, *sorted((r.member_1, r.member_2))) for r in pairs)
     want = sorted((g, a, b) for g, a, x in rows for h, b, y in rows if g == h and a < b and (x or y))
     assert got == want
+
+
+@pytest.mark.parametrize("hot_rows, heavy_rows", [(3, 4), (1000, 4), (1000, 1000)])
+def test_meetings_pair_rows_once_in_one_order(spark, hot_rows, heavy_rows):
+    """Row pairs of different members, copies included, whichever groups are large or members frequent."""
+    rnd = random.Random(5)
+    rows = [(rnd.randrange(6), rnd.choice([0, 0, 1, 2, 3, 4, 5])) for _ in range(60)]
+    met = meetings(spark.createDataFrame(rows, "g long, m long"), ["g"], "m", hot_rows=hot_rows, heavy_rows=heavy_rows)
+    got, orders = Counter(), set()
+    for g, a, b, times in met.select("g", "member_1", "member_2", "times").collect():
+        got[g, min(a, b), max(a, b)] += times
+        orders.add((a, b))
+    want = Counter((g, min(a, b), max(a, b)) for i, (g, a) in enumerate(rows) for h, b in rows[:i] if g == h and a != b)
+    assert got == want
+    assert not orders & {(b, a) for a, b in orders}
+
+
+def test_pairs_travel_as_lists(spark):
+    """A flight's members are shuffled as one list each, not as a row for each pair."""
+    log = spark.range(40).selectExpr("id AS passengerId", "1L AS flightId", "'2022-01-01' AS date")
+    plan = companions.pair_totals(log)._jdf.queryExecution().optimizedPlan().toString()
+    shuffled = plan[plan.index("RepartitionByExpression"):].splitlines()[0]
+    assert "Generate explode(_others" in plan.split("RepartitionByExpression")[0]
+    assert "member_1" in shuffled
