@@ -263,24 +263,9 @@ def companion_jaccard(flights: DataFrame, min_shared: int = 2, **skew) -> DataFr
 
 def flights_together_per_year(flights: DataFrame, more_than: int = 3, **skew) -> DataFrame:
     """Per calendar year, pairs with more than ``more_than`` joined row pairs that year."""
-    members = (
-        _known(flights)
-        .withColumn("year", F.year(flight_day("date")))
-        .where(F.col("year").isNotNull())
-        .groupBy("flightId", "date", "year", "passengerId")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
-    pairs = pair_members(members, FLIGHT, carry=["rows", "year"], **skew)
-    return (
-        by_pair(pairs, "member_1", "member_2")
-        .groupBy(
-            F.col("year_1").alias("year"),
-            F.col("member_1").alias("passenger_1"),
-            F.col("member_2").alias("passenger_2"),
-        )
-        .agg(F.sum(F.col("rows_1") * F.col("rows_2")).alias("together"))
-        .where(F.col("together") > F.lit(more_than))
-    )
+    dated = _known(flights).withColumn("year", F.year(flight_day("date"))).where(F.col("year").isNotNull())
+    totals = meetings(dated, [*FLIGHT, "year"], **skew).groupBy("year", "member_1", "member_2").agg(F.sum("times").alias("together"))
+    return totals.where(F.col("together") > F.lit(more_than)).select("year", *_smaller_first(), "together")
 
 
 def pair_count_histogram(flights: DataFrame, **skew) -> DataFrame:
