@@ -171,3 +171,9 @@ def test_pairs_travel_as_lists(spark):
     shuffled = plan[plan.index("RepartitionByExpression"):].splitlines()[0]
     assert "Generate explode(_others" in plan.split("RepartitionByExpression")[0]
     assert "member_1" in shuffled
+
+
+def test_meetings_of_a_small_part_use_few_tasks(spark):
+    met = meetings(spark.createDataFrame([(1, 1), (1, 2), (1, 3)], "g long, m long"), ["g"], "m", tasks_per_partition=1)
+    assert met.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert met.count() == 3
