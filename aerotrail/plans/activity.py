@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerotrail.functions.dates import flight_day
+from aerotrail.operators.shares import deal
 from aerotrail.plans.common import dated_flights, day_between, flown_rows
 
 
@@ -290,12 +291,13 @@ def monthly_passenger_counts(flights: DataFrame) -> DataFrame:
 
 def passenger_activity_span(flights: DataFrame) -> DataFrame:
     """First and last flying day, active days and distinct flights per passenger."""
-    legs = flown_rows(flights).select("passengerId", "flightId", "day").distinct()
-    return legs.groupBy("passengerId").agg(
+    legs = deal(flown_rows(flights).select("passengerId", "flightId", "day"), flights.count(), "passengerId", "day").distinct()
+    days = legs.groupBy("passengerId", "day").agg(F.count(F.lit(1)).alias("flights"))
+    return days.groupBy("passengerId").agg(
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),
-        F.countDistinct("day").alias("active_days"),
-        F.count(F.lit(1)).alias("flights"),
+        F.count(F.lit(1)).alias("active_days"),
+        F.sum("flights").alias("flights"),
     )
 
 
