@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from aerotrail.functions.dates import flight_day
 from aerotrail.operators.components import connected_components
 from aerotrail.operators.pairs import meetings, pair_members
+from aerotrail.operators.shares import deal
 from aerotrail.plans.common import day_between, sorted_result
 
 FLIGHT = ["flightId", "date"]
@@ -277,11 +278,9 @@ def flight_sizes(flights: DataFrame) -> DataFrame:
     Joined row pairs follow from the per-passenger row counts c: the sum of
     c_p * c_q over p < q is ((sum c)^2 - sum c^2) / 2, so no pair join runs.
     """
-    per_passenger = (
-        flights.where(F.col("flightId").isNotNull() & F.col("date").isNotNull())
-        .groupBy("flightId", "date", "passengerId")
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
+    numbered = flights.where(F.col("flightId").isNotNull() & F.col("date").isNotNull()).select(*FLIGHT, "passengerId")
+    dealt = deal(numbered, flights.count(), *FLIGHT, "passengerId")
+    per_passenger = dealt.groupBy(*FLIGHT, "passengerId").agg(F.count(F.lit(1)).alias("c"))
     known = F.col("passengerId").isNotNull()
     total_known = F.sum(F.when(known, F.col("c")))
     squares = F.sum(F.when(known, F.col("c") * F.col("c")))

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from aerotrail.operators import shares
-from aerotrail.plans import activity
+from aerotrail.plans import activity, companions
 
 ROWS = 60
 
@@ -28,6 +28,7 @@ def shuffles(df):
     "query, keys, tasks",
     [
         (activity.passenger_activity_span, ("passengerId", "day"), ROWS),
+        (companions.flight_sizes, ("flightId", "date", "passengerId"), ROWS),
     ],
 )
 def test_rows_are_dealt_by_their_number(spark, monkeypatch, query, keys, tasks):
