@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from aerotrail.functions.countries import UK, normal_country
 from aerotrail.functions.dates import flight_day
 from aerotrail.operators.sequences import neighbour_in_key
+from aerotrail.operators.shares import deal
 
 
 def _endpoints(flights: DataFrame, *keep: str) -> DataFrame:
@@ -99,8 +100,8 @@ def first_visit_per_country(flights: DataFrame) -> DataFrame:
     dated = flights.where(F.col("passengerId").isNotNull()).withColumn("day", flight_day("date")).where(
         F.col("day").isNotNull()
     )
-    visits = _endpoints(dated, "passengerId", "day").where(F.col("country").isNotNull())
-    return visits.groupBy("passengerId", "country").agg(
+    visits = _endpoints(dated, "passengerId", "day").where(F.col("country").isNotNull()).drop("leg_end")
+    return deal(visits, 2 * flights.count(), "passengerId", "country").groupBy("passengerId", "country").agg(
         F.min("day").alias("first_day"), F.count(F.lit(1)).alias("visits")
     )
 
