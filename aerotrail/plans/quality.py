@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerotrail.functions.dates import date_class, days_late, flight_day, utc_date
+from aerotrail.operators.shares import deal
 
 LOG_COLUMNS = ["passengerId", "flightId", "from", "to", "date", "seq", "received_at"]
 
@@ -165,28 +166,34 @@ def repair_flight_log(flights: DataFrame) -> DataFrame:
     A flight number serves one route: its most frequent country text stands for all
     its records, the first in code point order on ties. A record without a good
     date takes the one its flight number carries, if there is exactly one. Records
-    without a flight number keep what they have. Counts are merged before they are
-    shuffled, so a busy flight number costs no more than a quiet one.
+    without a flight number keep what they have.
+
+    Copies of a record share its flight number, so the log is shuffled once, by
+    flight number: copies are dropped, countries and dates counted and records
+    repaired where they then are.
     """
-    rows = dedup_flight_log(flights)
     good = F.when(date_class("date") == "valid", flight_day("date"))
-    numbered = rows.where(F.col("flightId").isNotNull())
-
-    def usual(column: str) -> DataFrame:
-        counts = numbered.where(F.col(column).isNotNull()).groupBy("flightId", column).agg(F.count(F.lit(1)).alias("n"))
-        most = F.min(F.struct((-F.col("n")).alias("n"), F.col(column).alias("text")))
-        return counts.groupBy("flightId").agg(most.alias("m")).select("flightId", F.col("m.text").alias(f"usual_{column}"))
-
-    days = numbered.select("flightId", good.alias("day")).groupBy("flightId").agg(F.min("day").alias("low"), F.max("day").alias("high"))
-    only_day = days.where(F.col("low") == F.col("high")).select("flightId", F.col("low").alias("only_day"))
-    route = usual("from").join(usual("to"), "flightId", "full").join(only_day, "flightId", "full")
-    kept = F.col("flightId").isNull()
-    return rows.join(route, "flightId", "left").select(
+    numbered = deal(flights.where(F.col("flightId").isNotNull()).select(*LOG_COLUMNS), flights.count(), "flightId").distinct()
+    texts = {"from": F.col("from"), "to": F.col("to"), "day": good.cast("string")}
+    told = F.explode(F.array(*(F.struct(F.lit(of).alias("of"), text.alias("text")) for of, text in texts.items()))).alias("t")
+    told_texts = numbered.select("flightId", told).select("flightId", "t.of", "t.text").where(F.col("text").isNotNull())
+    counts = told_texts.groupBy("flightId", "of", "text").agg(F.count(F.lit(1)).alias("n"))
+
+    def usual(column: str) -> Column:
+        most = F.min(F.when(F.col("of") == column, F.struct((-F.col("n")).alias("n"), "text")))
+        return most["text"].alias(f"usual_{column}")
+
+    day = F.when(F.col("of") == "day", F.col("text"))
+    only_day = F.when(F.min(day) == F.max(day), F.min(day)).cast("date").alias("only_day")
+    route = counts.groupBy("flightId").agg(usual("from"), usual("to"), only_day)
+    repaired = numbered.join(route, "flightId", "left").select(
         "seq",
         "passengerId",
         "flightId",
-        F.when(kept, F.col("from")).otherwise(F.col("usual_from")).alias("from"),
-        F.when(kept, F.col("to")).otherwise(F.col("usual_to")).alias("to"),
+        F.col("usual_from").alias("from"),
+        F.col("usual_to").alias("to"),
         F.coalesce(good, "only_day").alias("day"),
         "received_at",
     )
+    unnumbered = dedup_flight_log(flights.where(F.col("flightId").isNull()))
+    return repaired.union(unnumbered.select("seq", "passengerId", "flightId", "from", "to", good.alias("day"), "received_at"))

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from aerotrail.operators import shares
-from aerotrail.plans import activity, companions, routes
+from aerotrail.plans import activity, companions, quality, routes
 
 ROWS = 60
 
@@ -30,6 +30,7 @@ def shuffles(df):
         (activity.passenger_activity_span, ("passengerId", "day"), ROWS),
         (companions.flight_sizes, ("flightId", "date", "passengerId"), ROWS),
         (routes.first_visit_per_country, ("passengerId", "country"), 2 * ROWS),
+        (quality.repair_flight_log, ("flightId",), ROWS),
     ],
 )
 def test_rows_are_dealt_by_their_number(spark, monkeypatch, query, keys, tasks):
