@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerotrail.functions.dates import flight_day
+from aerotrail.operators.shares import deal
 
 
 def flight_manifests(flights: DataFrame, passengers: DataFrame) -> DataFrame:
@@ -16,10 +17,13 @@ def flight_manifests(flights: DataFrame, passengers: DataFrame) -> DataFrame:
     are counted before names are looked up, so the shared placeholder passenger
     meets the name table once a flight.
     """
-    aboard = (
+    records = (
         flights.where(F.col("passengerId").isNotNull() & F.col("flightId").isNotNull() & F.col("date").isNotNull())
         .select("flightId", flight_day("date").alias("day"), "passengerId", "seq")
         .where(F.col("day").isNotNull())
+    )
+    aboard = (
+        deal(records, flights.count(), "flightId", "day", "passengerId")
         .distinct()
         .groupBy("flightId", "day", "passengerId")
         .agg(F.count(F.lit(1)).alias("seats"))

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from aerotrail.operators import shares
-from aerotrail.plans import activity, companions, quality, routes
+from aerotrail.plans import activity, companions, manifests, quality, routes
 
 ROWS = 60
 
@@ -17,6 +17,10 @@ def flights(spark):
     )
 
 
+def people(spark):
+    return spark.createDataFrame([(1, "Ann", "Ash")], "passengerId long, firstName string, lastName string")
+
+
 def shuffles(df):
     """The columns and number of tasks of each shuffle that a query asks for."""
     plan = df._jdf.queryExecution().optimizedPlan().toString()
@@ -30,6 +34,7 @@ def shuffles(df):
         (activity.passenger_activity_span, ("passengerId", "day"), ROWS),
         (companions.flight_sizes, ("flightId", "date", "passengerId"), ROWS),
         (routes.first_visit_per_country, ("passengerId", "country"), 2 * ROWS),
+        (lambda log: manifests.flight_manifests(log, people(log.sparkSession)), ("flightId", "day", "passengerId"), ROWS),
         (quality.repair_flight_log, ("flightId",), ROWS),
     ],
 )
