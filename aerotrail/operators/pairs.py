@@ -34,11 +34,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerotrail.operators.shares import deal, tasks_for
+
 DEFAULT_HOT_ROWS = 20_000
 DEFAULT_MAX_FAN = 256
 DEFAULT_MAX_HOT_KEYS = 1_000
 DEFAULT_HEAVY_ROWS = 100_000
 LIST_TASKS = 8
+DEFAULT_PAIRS_PER_TASK = 3_000_000
 
 
 def hot_groups(
@@ -68,6 +71,13 @@ def hot_groups(
     )
 
 
+def totals(rows: DataFrame, keys: Sequence[str]) -> tuple[float, float]:
+    """How many rows there are, and how many pairs the rows of each group make."""
+    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).cast("double").alias("n"))
+    found = sizes.agg(F.sum("n"), F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()
+    return found[0] or 0, found[1] or 0
+
+
 def pair_members(
     items: DataFrame,
     keys: Sequence[str],
@@ -77,6 +87,7 @@ def pair_members(
     max_fan: int = DEFAULT_MAX_FAN,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
     including: str | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Every pair of members sharing a group, the smaller member first.
 
@@ -88,6 +99,9 @@ def pair_members(
     The result has the group ``keys``, ``member_1`` < ``member_2``, and each
     ``carry`` column twice, suffixed ``_1`` and ``_2``.
 
+    ``tasks`` sets how many tasks join them, for more members than the session's
+    shuffle partitions can sort in memory.
+
     Both sides read the same member aggregate; its shuffle is shared, so
     the log is scanned and aggregated once. The join itself is a plain
     equi-join on (keys, bucket) and keeps adaptive execution's skew split.
@@ -114,6 +128,8 @@ def pair_members(
         *([F.col(including).alias("_both")] if including else []),
         F.explode(F.sequence(F.lit(0), F.col("_fan") - 1)).alias("_bucket"),
     )
+    if tasks:
+        left, right = (side.repartition(tasks, *keys, "_bucket") for side in (left, right))
     return (
         left.join(right, keys + ["_bucket"], "inner")
         .where(apart)
@@ -128,6 +144,7 @@ def meetings(
     hot_rows: int = DEFAULT_HOT_ROWS,
     heavy_rows: int = DEFAULT_HEAVY_ROWS,
     tasks_per_partition: int = LIST_TASKS,
+    pairs_per_task: int = DEFAULT_PAIRS_PER_TASK,
     **skew,
 ) -> DataFrame:
     """Every two rows of a group with different members, dealt so that a pair's are in one task.
@@ -151,7 +168,8 @@ def meetings(
 
     hot, heavy = larger(keys, hot_rows).drop("_rows"), larger([member], heavy_rows)
     place = F.struct(F.coalesce("_rows", F.lit(0)).alias("rows"), F.col(member).alias("id"))
-    grouped = rows.join(hot, keys, "left_anti").join(heavy, member, "left").groupBy(*keys)
+    total, total_pairs = totals(rows, keys)
+    grouped = deal(rows.join(hot, keys, "left_anti").join(heavy, member, "left"), total, *keys).groupBy(*keys)
     placed = grouped.agg(F.sort_array(F.collect_list(place))["id"].alias("_ids"))
     lists = placed.select(*keys, "_ids", F.posexplode("_ids").alias("_at", "member_1")).select(
         *keys, "member_1", F.slice("_ids", F.col("_at") + 2, F.size("_ids")).alias("_others"), F.lit(1).cast("long").alias("times")
@@ -159,8 +177,9 @@ def meetings(
     counted = rows.join(hot, keys, "left_semi").groupBy(*keys, member).agg(F.count(F.lit(1)).alias("n"))
     counted = counted.join(heavy, member, "left").withColumn("at", F.coalesce("_rows", F.lit(0))).drop("_rows")
     pairs = pair_members(counted, keys, member, ["n", "at"], hot_rows=hot_rows, **skew)
-    # lists are small but unfold into many pairs to count, so a task should get few
-    tasks = tasks_per_partition * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # lists are small but unfold into many pairs, which a task should be able to count in memory
+    spark = rows.sparkSession
+    tasks = max(tasks_per_partition * int(spark.conf.get("spark.sql.shuffle.partitions")), tasks_for(spark, total_pairs, pairs_per_task))
     ends = F.array("member_1", "member_2")
     ordered = F.when(F.col("at_1") > F.col("at_2"), F.reverse(ends)).otherwise(ends)
     single = pairs.select(*keys, ordered[0].alias("member_1"), F.array(ordered[1]).alias("_others"), (F.col("n_1") * F.col("n_2")).alias("times"))

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from aerotrail.operators import shares
+from aerotrail.operators.pairs import meetings
 from aerotrail.plans import activity, companions, manifests, quality, routes
 
 ROWS = 60
@@ -41,3 +42,10 @@ def shuffles(df):
 def test_rows_are_dealt_by_their_number(spark, monkeypatch, query, keys, tasks):
     monkeypatch.setattr(shares, "ROWS_PER_TASK", 1)
     assert (keys, tasks) in shuffles(query(flights(spark)))
+
+
+def test_pairs_are_dealt_by_their_number(spark):
+    rows = spark.range(30).selectExpr("1L AS g", "id AS m")
+    met = meetings(rows, ["g"], "m", tasks_per_partition=1, pairs_per_task=5)
+    assert met.rdd.getNumPartitions() == 30 * 29 // 2 // 5
+    assert met.count() == 30 * 29 // 2
