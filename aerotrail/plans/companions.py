@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from aerotrail.functions.dates import flight_day
 from aerotrail.operators.components import connected_components
 from aerotrail.operators.pairs import meetings, pair_members
-from aerotrail.operators.shares import deal
+from aerotrail.operators.shares import deal, tasks_for
 from aerotrail.plans.common import day_between, sorted_result
 
 FLIGHT = ["flightId", "date"]
@@ -53,14 +53,14 @@ def _known(flights: DataFrame) -> DataFrame:
 
 def flight_members(flights: DataFrame) -> DataFrame:
     """One row per (flightId, date text, passengerId) with its number of log rows."""
-    return _known(flights).groupBy("flightId", "date", "passengerId").agg(
-        F.count(F.lit(1)).alias("rows")
-    )
+    rows = deal(_known(flights).select(*FLIGHT, "passengerId"), flights.count(), *FLIGHT, "passengerId")
+    return rows.groupBy(*FLIGHT, "passengerId").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def co_passengers(flights: DataFrame, **skew) -> DataFrame:
     """Each passenger pair on each flight and date with its joined row pairs."""
-    pairs = pair_members(flight_members(flights), FLIGHT, carry=["rows"], **skew)
+    tasks = tasks_for(flights.sparkSession, flights.count())
+    pairs = pair_members(flight_members(flights), FLIGHT, carry=["rows"], tasks=tasks, **skew)
     return pairs.select(
         F.col("member_1").alias("passenger_1"),
         F.col("member_2").alias("passenger_2"),

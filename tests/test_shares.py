@@ -34,6 +34,7 @@ def shuffles(df):
     [
         (activity.passenger_activity_span, ("passengerId", "day"), ROWS),
         (companions.flight_sizes, ("flightId", "date", "passengerId"), ROWS),
+        (companions.co_passengers, ("flightId", "date", "_bucket"), ROWS),
         (routes.first_visit_per_country, ("passengerId", "country"), 2 * ROWS),
         (lambda log: manifests.flight_manifests(log, people(log.sparkSession)), ("flightId", "day", "passengerId"), ROWS),
         (quality.repair_flight_log, ("flightId",), ROWS),
