@@ -50,3 +50,9 @@ def test_pairs_are_dealt_by_their_number(spark):
     met = meetings(rows, ["g"], "m", tasks_per_partition=1, pairs_per_task=5)
     assert met.rdd.getNumPartitions() == 30 * 29 // 2 // 5
     assert met.count() == 30 * 29 // 2
+
+
+def test_pairs_of_a_date_range_are_dealt_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(companions, "DEFAULT_PAIRS_PER_TASK", 2)
+    log = spark.range(30).selectExpr("id AS passengerId", "1L AS flightId", "'2022-01-01' AS date")
+    assert (("member_1", "member_2"), 218) in shuffles(companions.flown_together_in_range(log))
